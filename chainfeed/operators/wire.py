@@ -178,17 +178,28 @@ def block_batches(spec: WireSpec, payload_col: str = "payload"):
     return run
 
 
-def envelope_batches(spec: WireSpec, frame_col: str = "frame", keep=()):
-    """mapInArrow function: replaces the frame column by topic, version, payload, error."""
+def envelope_batches(spec: WireSpec, keep, format_col: str = "format", frame_col: str = "frame"):
+    """mapInArrow function: unwraps the protobuf frames of each batch.
+
+    Rows whose format is ``proto`` get proto_topic, proto_version, proto_payload
+    and proto_error; other rows get NULLs and keep their frame for the JSON path.
+    """
 
     def run(batches):
         dec = _decoder("envelope", spec)
         types = [pa.string(), pa.int64(), pa.binary(), pa.string()]
+        empty = (None, None, None, None)
         for batch in batches:
-            rows = [dec.decode(f) for f in _column(batch, frame_col).to_pylist()]
+            formats = _column(batch, format_col).to_pylist()
+            frames = _column(batch, frame_col).to_pylist()
+            rows = [dec.decode(f) if fmt == "proto" else empty for fmt, f in zip(formats, frames)]
             cols = list(zip(*rows)) if rows else [[] for _ in ENVELOPE_FIELDS]
             arrays = [pa.array(list(c), type=t) for c, t in zip(cols, types)]
+            json_frames = pa.array([f if fmt != "proto" else None for fmt, f in zip(formats, frames)],
+                                   type=pa.binary())
             kept = [_column(batch, k) for k in keep]
-            yield pa.RecordBatch.from_arrays(kept + arrays, names=list(keep) + [n for n, _ in ENVELOPE_FIELDS])
+            yield pa.RecordBatch.from_arrays(
+                kept + [json_frames] + arrays,
+                names=list(keep) + [frame_col] + ["proto_" + n for n, _ in ENVELOPE_FIELDS])
 
     return run

@@ -7,20 +7,43 @@ shared storage that survives the loss of an executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder.
+
+    A cluster must name shared storage in ``spark.checkpoint.dir``.  A
+    ``local[...]`` session runs on one machine, so when it has none a folder
+    under the system temporary directory is set for it.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chainfeed-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    checkpoint_root(spark)
+
+
+def cut_lineage(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where several outputs read one intermediate: it is computed once, and
+    a lost executor costs a re-read rather than a recomputation of the plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
