@@ -91,11 +91,27 @@ def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
         raise SchemaMismatch(f"{path}: columns {got} differ from the declared {want}")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, streaming: bool = False,
                check: bool = True, **options) -> DataFrame:
+    """Read Parquet at ``path`` with ``schema``.
+
+    A stream watches a folder for new files; when ``path`` names a single file,
+    the stream watches its folder for files of that name.
+    """
     if check:
         check_schema(spark, path, schema)
     reader = spark.readStream if streaming else spark.read
+    if streaming and _is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        path = folder or "."
+        options = {"pathGlobFilter": name, **options}
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.schema(schema).parquet(path)

@@ -1,0 +1 @@
+"""Streaming feed jobs and monitors over newly landed messages and frames."""
