@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, block_day, hex_lower
+from chainfeed.operators.chainwalk import walk_parents
 from chainfeed.plans.common import source_chains, typed
 from chainfeed.plans.sequence import QUANTILE_ACCURACY
 
@@ -99,3 +100,22 @@ def approx_finality_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     q = b.groupBy("chain").agg(F.count(F.lit(1)).alias("blocks"),
                                F.percentile_approx(lag, [0.5, 0.99], QUANTILE_ACCURACY).alias("q"))
     return q.select("chain", "blocks", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p99"))
+
+
+def canonical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chain walked back from each tip along parent hashes, one row per depth.
+
+    A hash delivered with different numbers counts with its smallest number
+    (and that delivery's parent hash).  The walk stops at an empty parent hash,
+    an undelivered parent, or before a hash would repeat.
+    """
+    b = chain_blocks(spark, data_dir)
+    tips = tip_table(b)
+    nodes = (b.where(F.length("block_hash") > 0)
+             .groupBy("chain", "block_hash").agg(F.min(F.struct("block_num", "parent_hash")).alias("_m"))
+             .select("chain", F.col("block_hash").alias("hash"), F.col("_m.block_num").alias("block_num"),
+                     F.when(F.length("_m.parent_hash") > 0, F.col("_m.parent_hash")).alias("parent")))
+    starts = tips.select("chain", F.unhex("tip_hex").alias("hash"), F.col("tip_num").alias("block_num"),
+                         F.when(F.length("tip_parent_hash") > 0, F.col("tip_parent_hash")).alias("parent"))
+    walk = walk_parents(nodes, starts)
+    return walk.select("chain", "depth", "block_num", hex_lower("hash").alias("hash_hex"))
