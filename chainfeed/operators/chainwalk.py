@@ -46,21 +46,20 @@ def walk_parents(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     origin = starts.select("chain", "hash", F.lit(0).cast("bigint").alias("depth"))
     chains = {r["chain"] for r in starts.select("chain").collect()}
     done: set = set()
+    deepest = {r["chain"]: 1 for r in reached.select("chain").distinct().collect()}
     step = 1
     for _ in range(MAX_ROUNDS):
         active = reached.where(~F.col("chain").isin(list(done))) if done else reached
         grown = active.join(jump, ["chain", "hash"], "inner").where(F.col("to").isNotNull()) \
             .select("chain", F.col("to").alias("hash"), (F.col("depth") + step).alias("depth"))
         reached = cut_lineage(reached.unionByName(grown))
-        # Per chain: did the walk grow, and did a hash repeat (the tip included)?
-        seen = reached.unionByName(origin)
-        firsts = seen.groupBy("chain", "hash").agg(F.min("depth").alias("_d0"))
-        repeats = seen.join(firsts, ["chain", "hash"]).where(F.col("depth") > F.col("_d0"))
-        status = (grown.groupBy("chain").agg(F.count(F.lit(1)).alias("grew"))
-                  .join(repeats.groupBy("chain").agg(F.min("depth").alias("cut")), "chain", "full_outer"))
-        rows = status.collect()
-        grew = {r["chain"] for r in rows if (r["grew"] or 0) > 0}
-        cycled = {r["chain"] for r in rows if r["cut"] is not None}
+        # Per chain: did the walk grow, and did a hash repeat (the start included)?
+        rows = (reached.unionByName(origin).groupBy("chain")
+                .agg(F.max("depth").alias("deepest"), F.count(F.lit(1)).alias("n"),
+                     F.countDistinct("hash").alias("distinct")).collect())
+        grew = {r["chain"] for r in rows if r["deepest"] > deepest.get(r["chain"], 0)}
+        cycled = {r["chain"] for r in rows if r["n"] > r["distinct"]}
+        deepest = {r["chain"]: r["deepest"] for r in rows}
         done = (chains - grew) | cycled
         if done >= chains:
             break
