@@ -51,3 +51,33 @@ def uncommitted_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(pending & (F.col("topic") == F.lit(BLOCK_TOPIC)), 1)).alias("pending_blocks"),
         F.min(F.when(pending, F.col("received_at"))).alias("oldest_pending"),
     )
+
+
+# SQL statements of the same results, over the landed tables as views.
+RESUME_POINTS_SQL = """
+SELECT source_id, max(last_seq) AS resume_seq, count(DISTINCT batch_id) AS batches,
+       max(committed_at) AS last_commit, count(*) - count(DISTINCT batch_id) AS duplicate_commits
+FROM feed_commits GROUP BY source_id
+"""
+
+COMMIT_RANGE_CHECK_SQL = """
+SELECT source_id, batch_id, problem FROM (
+  SELECT source_id, batch_id,
+         CASE WHEN first_seq > last_seq THEN 'reversed'
+              WHEN first_seq <= lag(last_seq) OVER (PARTITION BY source_id ORDER BY batch_id) THEN 'overlap'
+         END AS problem
+  FROM (SELECT DISTINCT source_id, batch_id, first_seq, last_seq FROM feed_commits))
+WHERE problem IS NOT NULL
+"""
+
+UNCOMMITTED_BACKLOG_SQL = """
+WITH r AS (SELECT source_id, max(last_seq) AS resume_seq FROM feed_commits GROUP BY source_id),
+m AS (SELECT DISTINCT source_id, seq, topic, received_at FROM node_messages)
+SELECT m.source_id, max(r.resume_seq) AS resume_seq,
+       count(*) FILTER (WHERE r.resume_seq IS NULL OR m.seq > r.resume_seq) AS pending_messages,
+       count(*) FILTER (WHERE (r.resume_seq IS NULL OR m.seq > r.resume_seq) AND m.topic = 'SaveBlock')
+         AS pending_blocks,
+       min(m.received_at) FILTER (WHERE r.resume_seq IS NULL OR m.seq > r.resume_seq) AS oldest_pending
+FROM m LEFT JOIN r USING (source_id)
+GROUP BY m.source_id
+"""

@@ -109,3 +109,46 @@ def shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = distinct_rows(messages(spark, data_dir).select("source_id", "seq", "topic", "version", "payload"))
     unwrapped = decode_envelopes(frames(spark, data_dir), _formats(spark, data_dir), spec)
     return merge_shards([landed, unwrapped.drop("format")])
+
+
+# SQL statements of the same results, over the landed tables as views.
+LANDED_MESSAGES_SQL = "SELECT DISTINCT source_id, seq, received_at, topic, version, payload FROM node_messages"
+
+BLOCK_TOPIC_FILTER_SQL = "SELECT DISTINCT source_id, seq, version FROM node_messages WHERE topic = 'SaveBlock'"
+
+TOPIC_COUNTS_SQL = """
+SELECT source_id, topic, count(*) AS messages, coalesce(topic = 'SaveBlock', false) AS is_block
+FROM (SELECT DISTINCT source_id, seq, topic FROM node_messages)
+GROUP BY source_id, topic
+"""
+
+PAYLOAD_SIZE_STATS_SQL = """
+SELECT topic, count(*) AS messages,
+       count(*) FILTER (WHERE n IS NULL) AS null_payloads,
+       count(*) FILTER (WHERE n = 0) AS empty_payloads,
+       avg(n)::DOUBLE AS avg_bytes, max(n) AS max_bytes
+FROM (SELECT DISTINCT source_id, seq, topic, octet_length(payload)::BIGINT AS n FROM node_messages)
+GROUP BY topic
+"""
+
+LANDED_DUPLICATE_ROWS_SQL = """
+SELECT source_id, count(*) FILTER (WHERE rows > 1) AS copied_keys, sum(rows - 1)::BIGINT AS extra_rows
+FROM (SELECT source_id, seq, count(*) AS rows FROM node_messages GROUP BY source_id, seq)
+GROUP BY source_id
+HAVING sum(rows - 1) > 0
+"""
+
+OBSERVER_REGISTRY_CHECK_SQL = """
+WITH seen AS (SELECT source_id FROM node_messages UNION SELECT source_id FROM ws_frames),
+obs AS (SELECT *, lower(trim(chain)) AS c FROM observers)
+SELECT source_id, 'unregistered' AS problem FROM seen WHERE source_id NOT IN (SELECT source_id FROM observers)
+UNION ALL
+SELECT source_id, 'bad_chain' FROM obs WHERE c IS NULL OR c NOT IN ('shard-0', 'shard-1', 'shard-2', 'meta')
+UNION ALL
+SELECT source_id, 'shard_mismatch' FROM obs
+WHERE c IN ('shard-0', 'shard-1', 'shard-2', 'meta')
+  AND (shard_id IS NULL OR shard_id <> CASE c WHEN 'shard-0' THEN 0 WHEN 'shard-1' THEN 1
+                                            WHEN 'shard-2' THEN 2 ELSE 4294967295 END)
+UNION ALL
+SELECT source_id, 'bad_format' FROM obs WHERE frame_format IS NULL OR frame_format NOT IN ('json', 'proto')
+"""
