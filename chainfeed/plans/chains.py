@@ -9,6 +9,7 @@ from chainfeed.functions import DEC20, block_day, hex_lower
 from chainfeed.operators.chainwalk import walk_parents
 from chainfeed.plans.common import source_chains, typed
 from chainfeed.plans.sequence import QUANTILE_ACCURACY
+from chainfeed.storage import cut_lineage
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -109,8 +110,10 @@ def canonical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     (and that delivery's parent hash).  The walk stops at an empty parent hash,
     an undelivered parent, or before a hash would repeat.
     """
-    b = chain_blocks(spark, data_dir)
-    tips = tip_table(b)
+    # Tips, nodes and the walk all read the decoded blocks: decode them once.
+    b = cut_lineage(chain_blocks(spark, data_dir).select("chain", "block_num", "block_hash", "parent_hash",
+                                                         "block_ts"))
+    tips = cut_lineage(tip_table(b))
     nodes = (b.where(F.length("block_hash") > 0)
              .groupBy("chain", "block_hash").agg(F.min(F.struct("block_num", "parent_hash")).alias("_m"))
              .select("chain", F.col("block_hash").alias("hash"), F.col("_m.block_num").alias("block_num"),

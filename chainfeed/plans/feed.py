@@ -157,7 +157,6 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     msgs = messages(spark, data_dir).join(resume, "source_id", "left")
     pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
         .select(*messages(spark, data_dir).columns)
-    pending = cut_lineage(pending)
     decoded = cut_lineage(decode_messages(pending, spec, payload=True))
     bad = small_table(first_bad(decoded))
     flagged = apply_error_policy(decoded, policies(spark, data_dir), bad)
