@@ -14,7 +14,8 @@ LAYOUTS = [
     HeaderLayout("MetaHeader", "HeaderMeta", (1,), (5,), (4,)),
 ]
 
-# Expected lines; the last field is the base64 of the block message itself.
+# Blocks made up for the test (hashes "hash", "prev hash", 0xabcd, ...) and their expected lines;
+# the last field is the base64 of the block message itself.
 EXPECTED = [
     "FIRE BLOCK 1 68617368 0 707265762068617368 0 100 "
     "CiYKDwgBEglwcmV2IGhhc2gYZBINU2hhcmRIZWFkZXJWMRoEaGFzaA==",
@@ -50,6 +51,7 @@ def test_unknown_fields_survive(spark):
     assert line.rsplit(" ", 1)[0] == EXPECTED[0].rsplit(" ", 1)[0]
 
 
+# Malformed payloads made up for the test.
 @pytest.mark.parametrize("payload,error", [
     (None, "missing_block_data"),
     (b"", "missing_block_data"),
