@@ -64,12 +64,18 @@ def commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = False) -> DataFrame:
-    """Decoded block messages of a message DataFrame, landing copies removed."""
+    """Decoded block messages of a message DataFrame, landing copies removed.
+
+    Copies are removed where the shuffle is smallest: before decoding when the
+    payload is kept (the decoded columns would only add to the shuffled rows,
+    and the decoder then runs on the shuffled partitions), after decoding when
+    it is dropped (the shuffle then carries no payload at all).
+    """
     cols = ["source_id", "seq", *extra, "payload"]
-    decoded = decode_blocks(block_topic_only(msgs, spec).select(*cols), spec)
-    if not payload:
-        decoded = decoded.drop("payload")
-    return distinct_rows(decoded)
+    blocks = block_topic_only(msgs, spec).select(*cols)
+    if payload:
+        return decode_blocks(distinct_rows(blocks), spec)
+    return distinct_rows(decode_blocks(blocks, spec).drop("payload"))
 
 
 def decoded_blocks(spark: SparkSession, data_dir: str, extra=(), payload: bool = False,
