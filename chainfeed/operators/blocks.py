@@ -37,6 +37,27 @@ def decode_blocks(messages: DataFrame, spec: WireSpec) -> DataFrame:
     return messages.mapInArrow(block_batches(spec), StructType(fields))
 
 
+def resolve_header_types(decoded: DataFrame) -> DataFrame:
+    """Blocks with block data, their tag as found, and whether the registry knows it.
+
+    The lookup itself happens in ``decode_blocks``, which needs the matching
+    layout to parse the header; matching is exact, so 'shardheaderv1',
+    'MetaHeader ' and '' are unknown.
+    """
+    return decoded.where(F.col("payload_ok") & F.col("has_block_data")).select(
+        "source_id", "seq", "header_type", "type_known")
+
+
+def decode_headers(decoded: DataFrame) -> DataFrame:
+    """Headers of blocks with a registered tag, in the common form: nonce, previous hash, time.
+
+    ``header_ok`` is false when the header bytes do not parse as that type's
+    message; absent fields (or an absent nested header) read as 0 or empty.
+    """
+    return decoded.where(F.col("type_known")).select(
+        "source_id", "seq", "header_ok", "nonce", "prev_hash", "block_ts")
+
+
 def validate_blocks(decoded: DataFrame) -> DataFrame:
     """Keys and first error of each decoded block message (NULL when accepted)."""
     return decoded.select("source_id", "seq", "error")

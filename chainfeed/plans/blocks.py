@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20
-from chainfeed.operators.blocks import audit_blocks, rejected
+from chainfeed.operators.blocks import (
+    audit_blocks,
+    decode_headers,
+    rejected,
+    resolve_header_types,
+    validate_blocks,
+)
 from chainfeed.plans.common import decoded_blocks, messages, typed
 from chainfeed.sources.landed import distinct_rows
 from chainfeed.spec import BLOCK_TOPIC
@@ -21,21 +27,17 @@ def block_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_type_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header tag of each block with block data, and whether the registry knows it exactly."""
-    d = decoded_blocks(spark, data_dir)
-    return d.where(F.col("payload_ok") & F.col("has_block_data")).select(
-        "source_id", "seq", "header_type", "type_known")
+    return resolve_header_types(decoded_blocks(spark, data_dir))
 
 
 def header_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header of each block with a registered tag, brought to nonce, previous hash and time."""
-    d = decoded_blocks(spark, data_dir)
-    return d.where(F.col("type_known")).select(
-        "source_id", "seq", "header_ok", "nonce", "prev_hash", "block_ts")
+    return decode_headers(decoded_blocks(spark, data_dir))
 
 
 def block_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """First failing check of each block message (NULL when accepted)."""
-    return decoded_blocks(spark, data_dir).select("source_id", "seq", "error")
+    return validate_blocks(decoded_blocks(spark, data_dir))
 
 
 def typed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from chainfeed.functions import chain_name
 from chainfeed.operators.blocks import decode_blocks, project_blocks
 from chainfeed.operators.policy import source_policies
 from chainfeed.sources.landed import (
-    block_topic_only,
     distinct_rows,
+    filter_block_topic,
     read_commits,
     read_frames,
     read_messages,
@@ -72,7 +72,7 @@ def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = F
     it is dropped (the shuffle then carries no payload at all).
     """
     cols = ["source_id", "seq", *extra, "payload"]
-    blocks = block_topic_only(msgs, spec).select(*cols)
+    blocks = filter_block_topic(msgs, spec).select(*cols)
     if payload:
         return decode_blocks(distinct_rows(blocks), spec)
     return distinct_rows(decode_blocks(blocks, spec).drop("payload"))

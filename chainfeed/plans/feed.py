@@ -36,7 +36,7 @@ from chainfeed.plans.common import (
 )
 from chainfeed.sinks.feed import read_feed, read_merged_feed, write_feed, write_merged_feed
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
-from chainfeed.sources.landed import block_topic_only
+from chainfeed.sources.landed import filter_block_topic
 from chainfeed.spec import BAD_ENVELOPE
 from chainfeed.storage import cut_lineage, fresh_dir
 
@@ -192,7 +192,7 @@ def _frame_blocks(spark, data_dir, spec, frame_df=None):
 
 def frame_decoded(env: DataFrame, spec) -> DataFrame:
     """Block messages of unwrapped frames, decoded, with bad_envelope rows kept as errors."""
-    good = block_topic_only(env.where(F.col("error").isNull()), spec).select("source_id", "seq", "payload")
+    good = filter_block_topic(env.where(F.col("error").isNull()), spec).select("source_id", "seq", "payload")
     decoded = decode_blocks(good, spec)
     bad = env.where(F.col("error").isNotNull()).select("source_id", "seq", "payload", "error")
     bad_rows = bad.select(

@@ -161,6 +161,6 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def block_topic_only(messages: DataFrame, spec: WireSpec) -> DataFrame:
+def filter_block_topic(messages: DataFrame, spec: WireSpec) -> DataFrame:
     """Block messages: topic equal to the block topic, byte for byte."""
     return messages.where(F.col("topic") == F.lit(spec.block_topic))

@@ -122,8 +122,8 @@ def test_registry_refuses_unknown_message():
 
 def test_topic_filter_is_exact(spark):
     spec = default_spec(LAYOUTS)
-    from chainfeed.sources.landed import block_topic_only
+    from chainfeed.sources.landed import filter_block_topic
 
     df = spark.createDataFrame([("SaveBlock",), ("saveblock",), ("SaveBlock ",), (None,)], "topic string")
-    assert [r["topic"] for r in block_topic_only(df, spec).collect()] == ["SaveBlock"]
+    assert [r["topic"] for r in filter_block_topic(df, spec).collect()] == ["SaveBlock"]
     assert df.where(F.col("topic").isNull()).count() == 1
