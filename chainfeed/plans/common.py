@@ -15,7 +15,6 @@ from chainfeed.functions import chain_name
 from chainfeed.operators.blocks import decode_blocks, project_blocks
 from chainfeed.operators.policy import source_policies
 from chainfeed.sources.landed import (
-    distinct_rows,
     filter_block_topic,
     read_commits,
     read_frames,
@@ -23,6 +22,7 @@ from chainfeed.sources.landed import (
     read_observers,
     read_registry,
     table_path,
+    unique_messages,
 )
 from chainfeed.storage import cut_lineage
 from chainfeed.spec import WireSpec
@@ -69,13 +69,14 @@ def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = F
     Copies are removed where the shuffle is smallest: before decoding when the
     payload is kept (the decoded columns would only add to the shuffled rows,
     and the decoder then runs on the shuffled partitions), after decoding when
-    it is dropped (the shuffle then carries no payload at all).
+    it is dropped (the shuffle then carries no payload, and only the decoded
+    columns that the consumer reads; see ``unique_messages``).
     """
     cols = ["source_id", "seq", *extra, "payload"]
     blocks = filter_block_topic(msgs, spec).select(*cols)
     if payload:
-        return decode_blocks(distinct_rows(blocks), spec)
-    return distinct_rows(decode_blocks(blocks, spec).drop("payload"))
+        return decode_blocks(unique_messages(blocks), spec)
+    return unique_messages(decode_blocks(blocks, spec).drop("payload"))
 
 
 def decoded_blocks(spark: SparkSession, data_dir: str, extra=(), payload: bool = False,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainfeed.plans.common import frames, load_spec, messages, observers, small_table
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
-from chainfeed.sources.landed import distinct_rows
+from chainfeed.sources.landed import distinct_rows, unique_messages
 from chainfeed.sources.merge import merge_shards
 from chainfeed.spec import BLOCK_TOPIC, FRAME_FORMATS
 
@@ -17,7 +17,7 @@ CHAIN_SHARDS = {"shard-0": 0, "shard-1": 1, "shard-2": 2, "meta": 4294967295}
 
 def landed_messages_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed messages with the declared schema, one row per (source_id, seq)."""
-    return distinct_rows(messages(spark, data_dir))
+    return unique_messages(messages(spark, data_dir))
 
 
 def block_topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:

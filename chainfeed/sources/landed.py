@@ -151,12 +151,28 @@ def read_registry(spark: SparkSession, path: str, base: WireSpec | None = None)
     return (base or default_spec()).with_layouts(layouts)
 
 
+MESSAGE_KEY = ["source_id", "seq"]
+
+
+def unique_messages(df: DataFrame) -> DataFrame:
+    """One row per (source_id, seq): landing copies removed.
+
+    Rows equal in (source_id, seq) are whole-row copies, so keeping any one of
+    them is exact.  Deduplicating on the key rather than on every column lets
+    Catalyst prune the columns no consumer reads before the shuffle, and the
+    hash repartition on the key puts the whole aggregation after the exchange,
+    so the rows are sorted once and never hashed map-side with their payload.
+    The key includes seq, so a hot source spreads over all partitions.
+    """
+    return df.repartition(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Drop landing copies.
+    """Drop whole-row copies of a narrow selection (for example a few message
+    columns, or commit rows, whose copies are equal in every column).
 
-    Rows equal in (source_id, seq) are whole-row copies, so a plain ``distinct``
-    over the columns in use removes them.  It hashes on every column, so one hot
-    source does not land in one task, and it combines map-side before the shuffle.
+    A hash ``distinct`` over the selected columns; it combines map-side, and
+    its key is the whole row, so no source is hot.
     """
     return df.distinct()
 
