@@ -89,14 +89,26 @@ def running_max_before(df: DataFrame, col: str, out: str, width: int = SEQ_BUCKE
     return joined.select(*base, F.greatest(F.col("_in_max"), F.col("_carry_max")).alias(out))
 
 
-def rank_in_source(df: DataFrame, out: str = "rank", width: int = SEQ_BUCKET) -> DataFrame:
-    """Add ``out``: 1, 2, ... in the source's seq order, counted per bucket and carried forward."""
+def rank_in_group(df: DataFrame, group: str, order: str, out: str = "rank", width: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``out``: 1, 2, ... in ascending ``order`` within each ``group``.
+
+    ``order`` is a non-negative number, unique within its group.  Rows are
+    ranked inside buckets of ``width`` consecutive ``order`` values, and each
+    bucket adds the row count of the group's earlier buckets (a window over one
+    row per bucket), so no group is sorted in one task.
+    """
     base = df.columns
-    b = with_bucket(df, width)
-    w = Window.partitionBy("source_id", _B).orderBy("seq")
+    bucket = F.floor(F.col(order) / F.lit(width)).cast("long")
+    b = df.withColumn(_B, bucket)
+    w = Window.partitionBy(group, _B).orderBy(order)
     within = b.select("*", F.row_number().over(w).alias("_in_rank"))
-    counts = b.groupBy("source_id", _B).agg(F.count(F.lit(1)).alias("_n"))
-    wb = Window.partitionBy("source_id").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.select("source_id", _B, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
-    joined = within.join(carry, ["source_id", _B], "left")
+    counts = b.groupBy(group, _B).agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select(group, _B, F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    joined = within.join(carry, [group, _B], "left")
     return joined.select(*base, (F.col("_before") + F.col("_in_rank")).cast("bigint").alias(out))
+
+
+def rank_in_source(df: DataFrame, out: str = "rank", width: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``out``: 1, 2, ... in the source's seq order, counted per bucket and carried forward."""
+    return rank_in_group(df, "source_id", "seq", out, width)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, block_day, hex_lower
 from chainfeed.operators.chainwalk import walk_parents
-from chainfeed.plans.common import source_chains, typed
+from chainfeed.operators.sequence import rank_in_group
+from chainfeed.plans.common import small_table, source_chains, typed
 from chainfeed.plans.sequence import QUANTILE_ACCURACY
 from chainfeed.storage import cut_lineage
 
@@ -71,6 +72,37 @@ def chain_block_union(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_first.source_id").alias("first_source"))
 
 
+def observer_block_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per observer: block numbers of its chain, inside its own delivered range, that it never delivered.
+
+    A number counts for the chain when any registered observer of that chain
+    delivered an accepted block with it.  ``chain_blocks`` is how many such
+    numbers lie between the observer's smallest and largest delivered number,
+    ``delivered`` how many of them it delivered itself, and ``missing`` the
+    difference: lost messages or outages of this observer rather than gaps
+    the whole chain shares (those appear in ``chain_coverage``).
+
+    The chain's numbers are ranked in buckets of consecutive numbers with the
+    bucket counts carried forward, so no chain is sorted in one task; each
+    observer then needs only the ranks of its two bounds, looked up through a
+    size-checked broadcast of one row per observer.  No observer is paired
+    with the chain's blocks.
+    """
+    b = chain_blocks(spark, data_dir).select("source_id", "chain", "block_num")
+    ranks = rank_in_group(b.select("chain", "block_num").distinct(), "chain", "block_num", "_rank")
+    bounds = small_table(b.groupBy("source_id", "chain").agg(
+        F.min("block_num").alias("min_num"), F.max("block_num").alias("max_num"),
+        F.countDistinct("block_num").alias("delivered")))
+    low = ranks.join(bounds.select("source_id", "chain", F.col("min_num").alias("block_num")),
+                     ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_low"))
+    high = ranks.join(bounds.select("source_id", "chain", F.col("max_num").alias("block_num")),
+                      ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_high"))
+    out = bounds.join(low, "source_id").join(high, "source_id")
+    span = (F.col("_high") - F.col("_low") + 1).cast("bigint")
+    return out.select("source_id", "chain", "min_num", "max_num", "delivered", span.alias("chain_blocks"),
+                      (span - F.col("delivered")).cast("bigint").alias("missing"))
+
+
 def header_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks per chain, UTC day and header type."""
     b = chain_blocks(spark, data_dir).withColumn("day", block_day("block_ts"))

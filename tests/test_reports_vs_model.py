@@ -201,3 +201,25 @@ def test_resume_after_commits(spark, data_dir, scratch_dir):
     assert len({r["source_id"] for r in commits}) == len(commits)
     for r in commits:
         assert r["source_id"] not in resume or r["first_seq"] > resume[r["source_id"]]
+
+
+def test_observer_block_misses(spark, data_dir, model, monkeypatch):
+    # A tiny bucket width makes every chain span many buckets, exercising the carried counts.
+    import chainfeed.operators.sequence as seqmod
+
+    f = seqmod.rank_in_group
+    monkeypatch.setattr(chains, "rank_in_group", lambda *a, **k: f(*a, **{**k, "width": 5}))
+    chain_of = _chain_of(data_dir)
+    chain_nums, mine = {}, {}
+    for (s, _), r in _accepted(model).items():
+        if s in chain_of:
+            chain_nums.setdefault(chain_of[s], set()).add(r["nonce"])
+            mine.setdefault(s, set()).add(r["nonce"])
+    want = {}
+    for s, nums in mine.items():
+        lo, hi = min(nums), max(nums)
+        span = sum(1 for n in chain_nums[chain_of[s]] if lo <= n <= hi)
+        want[s] = (chain_of[s], lo, hi, len(nums), span, span - len(nums))
+    got = {r["source_id"]: (r["chain"], r["min_num"], r["max_num"], r["delivered"], r["chain_blocks"], r["missing"])
+           for r in chains.observer_block_misses(spark, data_dir).collect()}
+    assert got == want
