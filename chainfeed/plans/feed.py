@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainfeed.functions import hex_lower, num_text
+from chainfeed.functions import DEC20, block_day, hex_lower, num_text
 from chainfeed.operators.blocks import audit_blocks, decode_blocks, project_blocks, rejected, render_feed
 from chainfeed.operators.policy import HALT, SKIP, apply_error_policy, first_bad, policy_of
 from chainfeed.plans.common import (
@@ -34,7 +34,7 @@ from chainfeed.plans.common import (
     policies,
     small_table,
 )
-from chainfeed.sinks.feed import read_feed, read_merged_feed, write_feed, write_merged_feed
+from chainfeed.sinks.feed import read_feed, read_feed_lines, read_merged_feed, write_feed, write_merged_feed
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
 from chainfeed.sources.landed import filter_block_topic
 from chainfeed.spec import BAD_ENVELOPE
@@ -231,6 +231,44 @@ def feed_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return read_feed(spark, f"{out}/feed")
 
 
+def _lines_per_day(lines: DataFrame, name: str) -> DataFrame:
+    # Field 8 of a BLOCK line is the block time in epoch seconds.
+    ts = F.element_at(F.split(F.col("line"), " ", -1), 8).cast(DEC20)
+    return lines.select("source_id", block_day(ts).alias("day")).groupBy("source_id", "day") \
+        .agg(F.count(F.lit(1)).alias(name))
+
+
+def feed_gaps(lines: DataFrame, feed_path: str) -> DataFrame:
+    """Per source and UTC day of block time: lines meant for the feed versus lines in its files.
+
+    ``lines`` holds (source_id, line) of the lines a job wrote to the feed at
+    ``feed_path``.  Both sides are partial aggregates of one row per source and
+    day, so a hot source costs no more than a cold one.
+    """
+    intended = _lines_per_day(lines, "accepted").alias("a")
+    written = _lines_per_day(read_feed_lines(lines.sparkSession, feed_path), "lines").alias("w")
+    joined = intended.join(written, (F.col("a.source_id") == F.col("w.source_id"))
+                           & F.col("a.day").eqNullSafe(F.col("w.day")), "full_outer")
+    accepted = F.coalesce(F.col("a.accepted"), F.lit(0)).cast("bigint")
+    found = F.coalesce(F.col("w.lines"), F.lit(0)).cast("bigint")
+    return joined.select(F.coalesce(F.col("a.source_id"), F.col("w.source_id")).alias("source_id"),
+                         F.coalesce(F.col("a.day"), F.col("w.day")).alias("day"),
+                         accepted.alias("accepted"), found.alias("lines"), (accepted - found).alias("missing"))
+
+
+def feed_gap_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per source and UTC day of block time: accepted blocks versus lines found in the feed files.
+
+    Writes the skip-policy feed, then counts its BLOCK lines as written against
+    the lines the job meant to write, by the block time each line carries.
+    ``missing`` (accepted minus lines) is zero for a whole feed; anything else
+    means lines were lost or repeated between the writer and the files an
+    ingester reads.
+    """
+    out = _out(spark, out_dir, "feed-gaps")
+    return feed_gaps(block_feed_skip(spark, data_dir, out), f"{out}/feed")
+
+
 def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame) -> DataFrame:
     """Checks of each feed line against its typed block: one row per failing check."""
     t = typed_blocks.join(lines, ["source_id", "seq"], "inner")

@@ -121,6 +121,18 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return _with_positions(df, ["source_id"]).select("source_id", "position", F.col("value").alias("line"))
 
 
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The block lines of a written feed as (source_id, segment, line), without positions.
+
+    A plain scan of the text files for jobs that count lines rather than
+    order them; INIT segments are pruned from the scan by their folder name.
+    """
+    df = (spark.read.schema("value string, source_id string, segment string")
+          .option("basePath", path).text(path))
+    return df.where(F.col("segment") != F.lit(INIT_SEGMENT)).select(
+        "source_id", "segment", F.col("value").alias("line"))
+
+
 def write_merged_feed(lines: DataFrame, path: str, order_cols) -> None:
     """One feed for all sources, as a single writer would emit it.
 

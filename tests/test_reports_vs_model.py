@@ -223,3 +223,29 @@ def test_observer_block_misses(spark, data_dir, model, monkeypatch):
     got = {r["source_id"]: (r["chain"], r["min_num"], r["max_num"], r["delivered"], r["chain_blocks"], r["missing"])
            for r in chains.observer_block_misses(spark, data_dir).collect()}
     assert got == want
+
+
+def test_feed_gap_report(spark, data_dir, model, scratch_dir):
+    want = {}
+    for (s, _), r in _accepted(model).items():
+        k = (s, _day(r["block_ts"]))
+        want[k] = want.get(k, 0) + 1
+    got = {(r["source_id"], r["day"]): (r["accepted"], r["lines"], r["missing"])
+           for r in feed.feed_gap_report(spark, data_dir, scratch_dir).collect()}
+    assert got == {k: (n, n, 0) for k, n in want.items()}
+
+
+def test_feed_gaps_sees_a_repeated_file(spark, data_root, scratch_dir):
+    import glob
+    import shutil
+
+    d = os.path.join(data_root, "sf0.001")
+    lines = feed.block_feed_skip(spark, d, scratch_dir)
+    part = sorted(glob.glob(f"{scratch_dir}/feed/source_id=*/segment=1-*/part-*"))[0]
+    # A made-up second copy of one segment file, as a writer retried without cleanup would leave.
+    shutil.copy(part, part.replace("part-", "part-copy-"))
+    with open(part) as f:
+        extra = sum(1 for _ in f)
+    report = feed.feed_gaps(lines, f"{scratch_dir}/feed").collect()
+    assert sum(r["missing"] for r in report) == -extra
+    assert sum(r["accepted"] for r in report) == lines.count()
