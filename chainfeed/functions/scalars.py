@@ -14,6 +14,10 @@ from chainfeed.spec import BLOCK_PREFIX
 
 DEC20 = DecimalType(20, 0)
 
+# Consecutive seq values per feed segment file, and the column that carries a row's segment bucket.
+FEED_BUCKET = 1 << 16
+FEED_BUCKET_COL = "feed_bucket"
+
 # Seconds since the epoch of 10000-01-01; later block times have no calendar day.
 _MAX_EPOCH_SECONDS = 253402300800
 
@@ -22,6 +26,11 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def feed_bucket(width: int = FEED_BUCKET) -> Column:
+    """Segment bucket of a row in the feed layout: seq divided by ``width``, rounded down."""
+    return F.floor(F.col("seq") / F.lit(width)).cast("long")
+
+
 def hex_lower(c) -> Column:
     """Lowercase hex of a binary column; empty bytes give ''."""
     return F.lower(F.hex(_c(c)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from chainfeed.functions import DEC20, feed_line, hex_lower, parent_num
+from chainfeed.functions import DEC20, FEED_BUCKET_COL, feed_line, hex_lower, parent_num
 from chainfeed.operators.wire import BLOCK_FIELDS, block_batches
 from chainfeed.spec import WireSpec
 
@@ -81,6 +81,9 @@ def project_blocks(decoded: DataFrame, extra=()) -> DataFrame:
     ]
     if "payload" in decoded.columns:
         cols.append("payload")
+    if FEED_BUCKET_COL in decoded.columns:
+        # Keeps the feed clustering of cluster_for_feed visible to the sink.
+        cols.append(FEED_BUCKET_COL)
     cols += list(extra)
     return decoded.where(F.col("error").isNull()).select(*cols)
 

@@ -1,9 +1,12 @@
 """Feed jobs: from landed messages or raw frames to per-source feed files.
 
-Every job decodes the block messages once (one ``mapInArrow`` pass), cuts the
-lineage of that decoded table with a reliable checkpoint because several
-outputs read it, and writes its outputs under ``out_dir`` (a fresh folder
-under ``spark.checkpoint.dir`` when none is given):
+Every job decodes the block messages once (one ``mapInArrow`` pass) and
+removes landing copies with the one shuffle the feed sink needs anyway
+(``cluster_for_feed``: hash on source and seq bucket, sorted by seq).  That
+decoded table is cached because several outputs read it; the cache keeps its
+partitioning visible to Catalyst, so the feed is written without shuffling the
+payloads a second time.  Outputs go under ``out_dir`` (a fresh folder under
+``spark.checkpoint.dir`` when none is given):
 
     feed/      per-source feed files (see ``chainfeed.sinks.feed``)
     typed/     typed blocks of the delivered messages
@@ -21,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainfeed.functions import DEC20, block_day, hex_lower, num_text
+from chainfeed.functions import DEC20, FEED_BUCKET_COL, block_day, hex_lower, num_text
 from chainfeed.operators.blocks import audit_blocks, decode_blocks, project_blocks, rejected, render_feed
 from chainfeed.operators.policy import HALT, SKIP, apply_error_policy, first_bad, policy_of
 from chainfeed.plans.common import (
@@ -34,11 +37,18 @@ from chainfeed.plans.common import (
     policies,
     small_table,
 )
-from chainfeed.sinks.feed import read_feed, read_feed_lines, read_merged_feed, write_feed, write_merged_feed
+from chainfeed.sinks.feed import (
+    cluster_for_feed,
+    read_feed,
+    read_feed_lines,
+    read_merged_feed,
+    write_feed,
+    write_merged_feed,
+)
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
 from chainfeed.sources.landed import filter_block_topic
 from chainfeed.spec import BAD_ENVELOPE
-from chainfeed.storage import cut_lineage, fresh_dir
+from chainfeed.storage import cut_lineage, fresh_dir, keep_for_reuse
 
 
 def _out(spark, out_dir, name):
@@ -46,8 +56,20 @@ def _out(spark, out_dir, name):
 
 
 def _decoded_with_payload(spark, data_dir, spec, msgs=None):
+    """Decoded block messages with payload, copies removed, clustered for the feed, cached."""
     msgs = msgs if msgs is not None else messages(spark, data_dir)
-    return cut_lineage(decode_messages(msgs, spec, payload=True))
+    blocks = filter_block_topic(msgs, spec).select("source_id", "seq", "payload")
+    return keep_for_reuse(cluster_for_feed(decode_blocks(blocks, spec)))
+
+
+def _lines(blocks: DataFrame) -> DataFrame:
+    """Feed lines of typed blocks, keeping the feed bucket when the blocks carry it."""
+    keep = ["source_id", "seq"] + ([FEED_BUCKET_COL] if FEED_BUCKET_COL in blocks.columns else [])
+    return render_feed(blocks, keep=keep)
+
+
+def _result(lines: DataFrame) -> DataFrame:
+    return lines.select("source_id", "seq", "line")
 
 
 def _deliver(decoded: DataFrame, pols: DataFrame) -> DataFrame:
@@ -59,14 +81,15 @@ def _write_outputs(delivered_typed: DataFrame, decoded: DataFrame, out: str, sou
                    batch_id: int = 0, typed_out: bool = True, audit_out: bool = True) -> DataFrame:
     spark = decoded.sparkSession
     rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+    typed_rows = delivered_typed.drop(FEED_BUCKET_COL)
     if typed_out:
-        delivered_typed.write.mode("overwrite").parquet(f"{out}/typed")
-        delivered_typed = spark.read.parquet(f"{out}/typed")
+        typed_rows.write.mode("overwrite").parquet(f"{out}/typed")
+        typed_rows = spark.read.parquet(f"{out}/typed")
     if audit_out:
-        audit_blocks(delivered_typed).write.mode("overwrite").parquet(f"{out}/audit")
-    lines = render_feed(delivered_typed)
+        audit_blocks(typed_rows).write.mode("overwrite").parquet(f"{out}/audit")
+    lines = _lines(delivered_typed)
     write_feed(lines, f"{out}/feed", batch_id=batch_id, sources=sources)
-    return lines
+    return _result(lines)
 
 
 def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,11 +158,11 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
     halts = small_table(halt_table(decoded, policies(spark, data_dir)).select("source_id", "first_bad_seq"))
     withheld = decoded.where(F.col("error").isNull()).join(halts, "source_id", "inner") \
         .where(F.col("seq") > F.col("first_bad_seq"))
-    lines = render_feed(project_blocks(withheld))
+    lines = _lines(project_blocks(withheld))
     write_feed(lines, f"{out}/feed", batch_id=1)
     halts.select("source_id", "first_bad_seq", F.lit(HALT).alias("from_policy"), F.lit(SKIP).alias("to_policy"),
                  F.current_timestamp().alias("switched_at")).write.mode("append").parquet(f"{out}/switches")
-    return lines
+    return _result(lines)
 
 
 def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
@@ -157,10 +180,10 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     msgs = messages(spark, data_dir).join(resume, "source_id", "left")
     pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
         .select(*messages(spark, data_dir).columns)
-    decoded = cut_lineage(decode_messages(pending, spec, payload=True))
+    decoded = _decoded_with_payload(spark, data_dir, spec, pending)
     bad = small_table(first_bad(decoded))
     flagged = apply_error_policy(decoded, policies(spark, data_dir), bad)
-    lines = render_feed(project_blocks(flagged.where("delivered")))
+    lines = _lines(project_blocks(flagged.where("delivered")))
     next_batch = log.agg(F.max("batch_id")).first()[0]
     batch_id = 0 if next_batch is None else next_batch + 1
     write_feed(lines, f"{out}/feed", batch_id=batch_id, sources=pending.select("source_id").distinct())
@@ -177,7 +200,7 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
         F.current_timestamp().alias("committed_at"),
     ).where(F.col("last_seq") >= F.col("first_seq"))
     new_commits.write.mode("append").parquet(f"{out}/commits")
-    return lines
+    return _result(lines)
 
 
 def _frame_blocks(spark, data_dir, spec, frame_df=None):
@@ -212,16 +235,16 @@ def block_feed_from_frames(spark: SparkSession, data_dir: str, out_dir: str | No
     spec = load_spec(spark, data_dir)
     out = _out(spark, out_dir, "feed-frames")
     fr = frames(spark, data_dir)
-    decoded = cut_lineage(_frame_blocks(spark, data_dir, spec, fr))
+    decoded = keep_for_reuse(cluster_for_feed(_frame_blocks(spark, data_dir, spec, fr)))
     flagged = _deliver(decoded, policies(spark, data_dir))
     delivered = project_blocks(flagged.where("delivered"))
-    lines = render_feed(delivered)
+    lines = _lines(delivered)
     rejected(decoded.where(F.col("error") != F.lit(BAD_ENVELOPE))).write.mode("overwrite").parquet(f"{out}/rejects")
     bad_frames = fr.join(decoded.where(F.col("error") == F.lit(BAD_ENVELOPE)).select("source_id", "seq", "error"),
                          ["source_id", "seq"], "inner")
     bad_frames.write.mode("overwrite").parquet(f"{out}/bad_frames")
     write_feed(lines, f"{out}/feed", sources=fr.select("source_id").distinct())
-    return lines
+    return _result(lines)
 
 
 def feed_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,16 @@ Layout of a feed folder::
 ``batch`` and ``bucket`` are zero-padded to 12 digits, so a source's feed is its
 segments read in path order, each file top to bottom.  A bucket holds the
 lines of ``width`` consecutive seq values, which bounds a segment file and
-lets a hot source spread over many write tasks.  The lines are shuffled once,
-on (source_id, segment), and sorted by seq within each task; with the
-partition columns leading the sort, the writer keeps that order.
+lets a hot source spread over many write tasks.
+
+The lines of one (source_id, bucket) must meet in one task, in seq order.
+``write_feed`` asks for that with a window over (source_id, feed_bucket)
+ordered by seq, so Catalyst adds the exchange only when the lines are not
+already clustered that way.  Lines derived from ``cluster_for_feed``, the
+landing-copy removal of the feed jobs, are, also through a cached table, so the
+feed is written without a second shuffle of the payloads.  The segments are
+then sorted within each task; with the partition columns leading the sort,
+the writer keeps that order.
 
 Writes use dynamic partition overwrite: writing a batch again (a replayed
 micro-batch) replaces that batch's segments and leaves the rest of the feed.
@@ -24,20 +31,31 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainfeed.storage import cut_lineage
+from chainfeed.functions import FEED_BUCKET, FEED_BUCKET_COL, feed_bucket
 from chainfeed.spec import INIT_LINE
+from chainfeed.storage import cut_lineage
 
 INIT_SEGMENT = "0-init"
 
-# Consecutive seq values per segment file.
-FEED_BUCKET = 1 << 16
-
 _PAD = 12
 
 
-def block_segment(batch_id: int, width: int = FEED_BUCKET):
-    bucket = F.floor(F.col("seq") / F.lit(width)).cast("long")
-    return F.concat(F.lit(f"1-{batch_id:0{_PAD}d}-"), F.lpad(bucket.cast("string"), _PAD, "0"))
+def block_segment(batch_id: int, bucket: str = FEED_BUCKET_COL):
+    return F.concat(F.lit(f"1-{batch_id:0{_PAD}d}-"), F.lpad(F.col(bucket).cast("string"), _PAD, "0"))
+
+
+def cluster_for_feed(df: DataFrame) -> DataFrame:
+    """One row per (source_id, seq), clustered the way the feed sink needs it.
+
+    Adds ``feed_bucket`` and removes landing copies (rows equal in source_id,
+    seq are whole-row copies) with one hash shuffle on (source_id,
+    feed_bucket), leaving each task's rows sorted by (source_id, feed_bucket,
+    seq).  Keep ``feed_bucket`` on the rows that become lines and
+    ``write_feed`` reuses this shuffle.  A bucket is at most ``FEED_BUCKET``
+    consecutive seq values, so a hot source spreads over many tasks.
+    """
+    b = df.withColumn(FEED_BUCKET_COL, feed_bucket())
+    return b.repartition("source_id", FEED_BUCKET_COL).dropDuplicates(["source_id", FEED_BUCKET_COL, "seq"])
 
 
 def _write_segments(df: DataFrame, path: str) -> None:
@@ -71,9 +89,19 @@ def write_init(spark: SparkSession, sources: DataFrame, path: str) -> None:
     _write_segments(init.select("value", "source_id", "segment"), path)
 
 
+def ordered_segments(lines: DataFrame, batch_id: int = 0, width: int = FEED_BUCKET) -> DataFrame:
+    """The rows ``write_feed`` writes: (value, source_id, segment), in file order within each task."""
+    if FEED_BUCKET_COL not in lines.columns or width != FEED_BUCKET:
+        lines = lines.withColumn(FEED_BUCKET_COL, feed_bucket(width))
+    in_bucket = Window.partitionBy("source_id", FEED_BUCKET_COL).orderBy("seq")
+    seg = lines.select(F.col("line").alias("value"), "source_id", block_segment(batch_id).alias("segment"),
+                       F.row_number().over(in_bucket).alias("_pos"))
+    return seg.sortWithinPartitions("source_id", "segment", "_pos").select("value", "source_id", "segment")
+
+
 def write_feed(lines: DataFrame, path: str, batch_id: int = 0, sources: DataFrame | None = None,
                width: int = FEED_BUCKET) -> None:
-    """Write block lines (source_id, seq, line) as the segments of batch ``batch_id``.
+    """Write block lines (source_id, seq, line[, feed_bucket]) as the segments of batch ``batch_id``.
 
     ``sources``: sources that must have an INIT line even without blocks.
     The sources of ``lines`` always get one.
@@ -84,11 +112,7 @@ def write_feed(lines: DataFrame, path: str, batch_id: int = 0, sources: DataFram
     else:
         sources = sources.select("source_id").unionByName(lines.select("source_id"))
     write_init(spark, sources, path)
-    seg = lines.select("source_id", "seq", "line", block_segment(batch_id, width).alias("segment"))
-    ordered = (seg.repartition("source_id", "segment")
-               .sortWithinPartitions("source_id", "segment", "seq")
-               .select(F.col("line").alias("value"), "source_id", "segment"))
-    _write_segments(ordered, path)
+    _write_segments(ordered_segments(lines, batch_id, width), path)
 
 
 def _with_positions(df: DataFrame, group_cols, max_splits: int = 1_000_000) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -47,3 +48,16 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_for_reuse(df):
+    """Cache ``df`` (memory, spilling to disk) for the several outputs that read it.
+
+    Unlike a checkpoint, a cached table keeps its partitioning visible to
+    Catalyst, so an output that needs the same clustering adds no shuffle.  Its
+    lineage is short (a scan, one shuffle, decoding), so a block lost with an
+    executor is recomputed rather than re-read.  The table stays cached for the
+    DataFrames a job returns; ``unpersist`` it, or clear the session's cache,
+    once they are consumed.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -43,3 +43,26 @@ def test_ordered_scan_partitions_rows_by_source_and_bucket(spark, data_root):
     plan = _plan(previous_in_source(t, ["block_num"]))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert any("source_id" in line and "_seq_bucket" in line for line in exchanges)
+
+
+def test_feed_sink_reuses_the_copy_removal_shuffle(spark, data_root):
+    from chainfeed.operators.blocks import decode_blocks
+    from chainfeed.operators.policy import apply_error_policy, first_bad
+    from chainfeed.plans.common import load_spec, messages, policies, small_table
+    from chainfeed.sinks.feed import cluster_for_feed, ordered_segments
+    from chainfeed.sources.landed import filter_block_topic
+    from chainfeed.storage import keep_for_reuse
+
+    d = os.path.join(data_root, "sf0.001")
+    spec = load_spec(spark, d)
+    blocks = filter_block_topic(messages(spark, d), spec).select("source_id", "seq", "payload")
+    decoded = keep_for_reuse(cluster_for_feed(decode_blocks(blocks, spec)))
+    try:
+        flagged = apply_error_policy(decoded, policies(spark, d), small_table(first_bad(decoded)))
+        lines = render_feed(project_blocks(flagged.where("delivered")), keep=("source_id", "seq", "feed_bucket"))
+        plan = _plan(ordered_segments(lines))
+        # The only exchange is the one inside the cached table; the sink adds none.
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+        assert "Exchange hashpartitioning(source_id" in plan
+    finally:
+        decoded.unpersist()
