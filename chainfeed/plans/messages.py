@@ -106,7 +106,7 @@ def frame_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All observers' messages, landed and unwrapped from frames, in one table."""
     spec = load_spec(spark, data_dir)
-    landed = distinct_rows(messages(spark, data_dir).select("source_id", "seq", "topic", "version", "payload"))
+    landed = unique_messages(messages(spark, data_dir).select("source_id", "seq", "topic", "version", "payload"))
     unwrapped = decode_envelopes(frames(spark, data_dir), _formats(spark, data_dir), spec)
     return merge_shards([landed, unwrapped.drop("format")])
 
