@@ -93,3 +93,24 @@ def test_frames_feed_matches_model(spark, data_root, scratch_dir):
     want = brute.feed_lines(rows, brute.policies(d))
     got = {(r["source_id"], r["seq"]): r["line"] for r in feed.block_feed_from_frames(spark, d, scratch_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_shard_merge_keeps_every_delivery(spark, data_root, sf):
+    from collections import Counter
+
+    from chainfeed.operators.wire import EnvelopeDecoder
+
+    d = os.path.join(data_root, sf)
+    dec = EnvelopeDecoder(default_spec())
+    fmt = {o["source_id"]: o["frame_format"] for o in brute.load(d, "observers")}
+    landed = {(m["source_id"], m["seq"]): (m["topic"], m["version"],
+                                           None if m["payload"] is None else bytes(m["payload"]), None)
+              for m in brute.load(d, "node_messages")}
+    want = Counter((s, q, *v) for (s, q), v in landed.items())
+    want.update((f["source_id"], f["seq"], *_py_unwrap(fmt.get(f["source_id"]), f["frame"], dec))
+                for f in brute.load(d, "ws_frames"))
+    got = Counter((r["source_id"], r["seq"], r["topic"], r["version"],
+                   None if r["payload"] is None else bytes(r["payload"]), r["error"])
+                  for r in messages.shard_merge(spark, d).collect())
+    assert got == want
