@@ -114,3 +114,22 @@ def test_shard_merge_keeps_every_delivery(spark, data_root, sf):
                    None if r["payload"] is None else bytes(r["payload"]), r["error"])
                   for r in messages.shard_merge(spark, d).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_frame_error_counts(spark, data_root, sf):
+    from chainfeed.operators.wire import EnvelopeDecoder
+
+    d = os.path.join(data_root, sf)
+    dec = EnvelopeDecoder(default_spec())
+    fmt = {o["source_id"]: o["frame_format"] for o in brute.load(d, "observers")}
+    want = {}
+    for f in brute.load(d, "ws_frames"):
+        _, _, payload, error = _py_unwrap(fmt.get(f["source_id"]), f["frame"], dec)
+        row = want.setdefault(f["source_id"], [fmt.get(f["source_id"]), 0, 0, 0])
+        row[1] += 1
+        row[2] += error is not None
+        row[3] += error is None and payload is None
+    got = {r["source_id"]: [r["format"], r["frames"], r["bad_envelopes"], r["null_payloads"]]
+           for r in messages.frame_error_counts(spark, d).collect()}
+    assert got == want
