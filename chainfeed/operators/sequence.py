@@ -34,10 +34,28 @@ def seq_bucket(width: int = SEQ_BUCKET):
     return F.floor(F.col("seq") / F.lit(width)).cast("long")
 
 
+SEQ_BUCKET_COL = _B
+
+
 def with_bucket(df: DataFrame, width: int = SEQ_BUCKET) -> DataFrame:
+    """Add the seq bucket column; an existing one of the default width is kept,
+    so rows clustered by ``unique_in_seq_buckets`` need no new exchange."""
+    if _B in df.columns and width == SEQ_BUCKET:
+        return df
     return df.withColumn(_B, seq_bucket(width))
 
 
+def unique_in_seq_buckets(df: DataFrame) -> DataFrame:
+    """One row per (source_id, seq), hash-partitioned on (source_id, seq bucket).
+
+    Removes landing copies (whole-row copies of a key) in the same shuffle the
+    ordered scans below need, and keeps the bucket column: carried through,
+    it lets their windows run without another exchange.
+    """
+    b = with_bucket(df)
+    return b.repartition("source_id", _B).dropDuplicates(["source_id", _B, "seq"])
+
+
 def previous_in_source(df: DataFrame, cols, width: int = SEQ_BUCKET) -> DataFrame:
     """Add prev_seq and prev_<col> for each col: the row just before in the source's seq order.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chainfeed.functions import chain_name
 from chainfeed.operators.blocks import decode_blocks, project_blocks
 from chainfeed.operators.policy import source_policies
+from chainfeed.operators.sequence import SEQ_BUCKET_COL, unique_in_seq_buckets
 from chainfeed.sources.landed import (
     filter_block_topic,
     read_commits,
@@ -63,7 +64,8 @@ def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_commits(spark, table_path(data_dir, "feed_commits"))
 
 
-def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = False) -> DataFrame:
+def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = False,
+                    seq_clustered: bool = False) -> DataFrame:
     """Decoded block messages of a message DataFrame, landing copies removed.
 
     Copies are removed where the shuffle is smallest: before decoding when the
@@ -71,23 +73,34 @@ def decode_messages(msgs: DataFrame, spec: WireSpec, extra=(), payload: bool = F
     and the decoder then runs on the shuffled partitions), after decoding when
     it is dropped (the shuffle then carries no payload, and only the decoded
     columns that the consumer reads; see ``unique_messages``).
+
+    With ``seq_clustered`` the copies are removed by ``unique_in_seq_buckets``
+    instead, for jobs that scan each source in seq order next.
     """
     cols = ["source_id", "seq", *extra, "payload"]
     blocks = filter_block_topic(msgs, spec).select(*cols)
     if payload:
         return decode_blocks(unique_messages(blocks), spec)
-    return unique_messages(decode_blocks(blocks, spec).drop("payload"))
+    decoded = decode_blocks(blocks, spec).drop("payload")
+    return unique_in_seq_buckets(decoded) if seq_clustered else unique_messages(decoded)
 
 
 def decoded_blocks(spark: SparkSession, data_dir: str, extra=(), payload: bool = False,
-                   spec: WireSpec | None = None) -> DataFrame:
+                   spec: WireSpec | None = None, seq_clustered: bool = False) -> DataFrame:
     spec = spec or load_spec(spark, data_dir)
-    return decode_messages(messages(spark, data_dir), spec, extra, payload)
+    return decode_messages(messages(spark, data_dir), spec, extra, payload, seq_clustered)
+
 
+def typed(spark: SparkSession, data_dir: str, extra=(), payload: bool = False,
+          seq_clustered: bool = False) -> DataFrame:
+    """Accepted block messages with derived fields (see ``project_blocks``).
 
-def typed(spark: SparkSession, data_dir: str, extra=(), payload: bool = False) -> DataFrame:
-    """Accepted block messages with derived fields (see ``project_blocks``)."""
-    return project_blocks(decoded_blocks(spark, data_dir, extra, payload), extra=extra)
+    ``seq_clustered`` keeps the seq bucket column of ``unique_in_seq_buckets``
+    for the ordered scans of ``chainfeed.operators.sequence``.
+    """
+    decoded = decoded_blocks(spark, data_dir, extra, payload, seq_clustered=seq_clustered)
+    keep = (*extra, SEQ_BUCKET_COL) if seq_clustered else extra
+    return project_blocks(decoded, extra=keep)
 
 
 def source_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,18 @@ removes landing copies with the one shuffle the feed sink needs anyway
 (``cluster_for_feed``: hash on source and seq bucket, sorted by seq).  That
 decoded table is cached because several outputs read it; the cache keeps its
 partitioning visible to Catalyst, so the feed is written without shuffling the
-payloads a second time.  Outputs go under ``out_dir`` (a fresh folder under
-``spark.checkpoint.dir`` when none is given):
-
-    feed/      per-source feed files (see ``chainfeed.sinks.feed``)
-    typed/     typed blocks of the delivered messages
-    rejects/   quarantined block messages with error code and raw bytes
-    audit/     number and hash of each delivered block
-    commits/   progress records (resume and recovery jobs)
+payloads a second time.  The cache is released before a job returns; the
+returned lines are rendered from the typed table the job wrote.  Outputs go
+under ``out_dir`` (a fresh folder under ``spark.checkpoint.dir`` when none is
+given):
+
+    feed/                      per-source feed files (see ``chainfeed.sinks.feed``)
+    typed/                     typed blocks of the delivered messages
+    rejects/                   quarantined block messages with error code and raw bytes
+    audit/                     number and hash of each delivered block (batch job)
+    bad_frames/                frames that could not be unwrapped (frames job)
+    recovery/typed/, switches/ blocks delivered after a halt, and the policy switch
+    resume/batch_id=N/typed/, commits/   blocks and progress records of a resumed run
 
 Per-source state (policy, first bad seq, resume point) has one row per source
 and is broadcast after its size is checked; the message rows are never
@@ -68,28 +72,25 @@ def _lines(blocks: DataFrame) -> DataFrame:
     return render_feed(blocks, keep=keep)
 
 
-def _result(lines: DataFrame) -> DataFrame:
-    return lines.select("source_id", "seq", "line")
-
-
 def _deliver(decoded: DataFrame, pols: DataFrame) -> DataFrame:
     bad = small_table(first_bad(decoded))
     return apply_error_policy(decoded, pols, bad)
 
 
-def _write_outputs(delivered_typed: DataFrame, decoded: DataFrame, out: str, sources: DataFrame,
-                   batch_id: int = 0, typed_out: bool = True, audit_out: bool = True) -> DataFrame:
-    spark = decoded.sparkSession
-    rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
-    typed_rows = delivered_typed.drop(FEED_BUCKET_COL)
-    if typed_out:
-        typed_rows.write.mode("overwrite").parquet(f"{out}/typed")
-        typed_rows = spark.read.parquet(f"{out}/typed")
-    if audit_out:
-        audit_blocks(typed_rows).write.mode("overwrite").parquet(f"{out}/audit")
-    lines = _lines(delivered_typed)
-    write_feed(lines, f"{out}/feed", batch_id=batch_id, sources=sources)
-    return _result(lines)
+def _write_typed_and_feed(delivered: DataFrame, typed_path: str, feed_path: str, batch_id: int = 0,
+                          sources: DataFrame | None = None, audit_path: str | None = None) -> DataFrame:
+    """Write typed blocks (and audit), then the feed from the cached rows.
+
+    Returns (source_id, seq, line) rendered from the written typed table, so
+    the result does not depend on the cache the caller releases afterwards.
+    """
+    spark = delivered.sparkSession
+    delivered.drop(FEED_BUCKET_COL).write.mode("overwrite").parquet(typed_path)
+    typed_back = spark.read.parquet(typed_path)
+    if audit_path:
+        audit_blocks(typed_back).write.mode("overwrite").parquet(audit_path)
+    write_feed(_lines(delivered), feed_path, batch_id=batch_id, sources=sources)
+    return render_feed(typed_back)
 
 
 def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,19 +103,30 @@ def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = _out(spark, out_dir, "feed-batch")
     msgs = messages(spark, data_dir)
     decoded = _decoded_with_payload(spark, data_dir, spec, msgs)
-    flagged = _deliver(decoded, policies(spark, data_dir))
-    delivered = project_blocks(flagged.where("delivered"))
-    return _write_outputs(delivered, decoded, out, msgs.select("source_id").distinct())
+    try:
+        rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        flagged = _deliver(decoded, policies(spark, data_dir))
+        return _write_typed_and_feed(project_blocks(flagged.where("delivered")), f"{out}/typed", f"{out}/feed",
+                                     sources=msgs.select("source_id").distinct(), audit_path=f"{out}/audit")
+    finally:
+        decoded.unpersist()
 
 
 def block_feed_skip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill: every accepted block message becomes a line, whatever the source's policy."""
+    """Backfill: every accepted block message becomes a line, whatever the source's policy.
+
+    Writes feed, typed blocks and rejects.
+    """
     spec = load_spec(spark, data_dir)
     out = _out(spark, out_dir, "feed-skip")
     msgs = messages(spark, data_dir)
     decoded = _decoded_with_payload(spark, data_dir, spec, msgs)
-    return _write_outputs(project_blocks(decoded), decoded, out, msgs.select("source_id").distinct(),
-                          typed_out=False, audit_out=False)
+    try:
+        rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        return _write_typed_and_feed(project_blocks(decoded), f"{out}/typed", f"{out}/feed",
+                                     sources=msgs.select("source_id").distinct())
+    finally:
+        decoded.unpersist()
 
 
 def error_policy_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +167,16 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
         block_feed_batch(spark, data_dir, out)
     spec = load_spec(spark, data_dir)
     decoded = _decoded_with_payload(spark, data_dir, spec)
-    halts = small_table(halt_table(decoded, policies(spark, data_dir)).select("source_id", "first_bad_seq"))
-    withheld = decoded.where(F.col("error").isNull()).join(halts, "source_id", "inner") \
-        .where(F.col("seq") > F.col("first_bad_seq"))
-    lines = _lines(project_blocks(withheld))
-    write_feed(lines, f"{out}/feed", batch_id=1)
-    halts.select("source_id", "first_bad_seq", F.lit(HALT).alias("from_policy"), F.lit(SKIP).alias("to_policy"),
-                 F.current_timestamp().alias("switched_at")).write.mode("append").parquet(f"{out}/switches")
-    return _result(lines)
+    try:
+        halts = small_table(halt_table(decoded, policies(spark, data_dir)).select("source_id", "first_bad_seq"))
+        withheld = decoded.where(F.col("error").isNull()).join(halts, "source_id", "inner") \
+            .where(F.col("seq") > F.col("first_bad_seq"))
+        result = _write_typed_and_feed(project_blocks(withheld), f"{out}/recovery/typed", f"{out}/feed", batch_id=1)
+        halts.select("source_id", "first_bad_seq", F.lit(HALT).alias("from_policy"), F.lit(SKIP).alias("to_policy"),
+                     F.current_timestamp().alias("switched_at")).write.mode("append").parquet(f"{out}/switches")
+        return result
+    finally:
+        decoded.unpersist()
 
 
 def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
@@ -180,13 +194,17 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     msgs = messages(spark, data_dir).join(resume, "source_id", "left")
     pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
         .select(*messages(spark, data_dir).columns)
-    decoded = _decoded_with_payload(spark, data_dir, spec, pending)
-    bad = small_table(first_bad(decoded))
-    flagged = apply_error_policy(decoded, policies(spark, data_dir), bad)
-    lines = _lines(project_blocks(flagged.where("delivered")))
     next_batch = log.agg(F.max("batch_id")).first()[0]
     batch_id = 0 if next_batch is None else next_batch + 1
-    write_feed(lines, f"{out}/feed", batch_id=batch_id, sources=pending.select("source_id").distinct())
+    decoded = _decoded_with_payload(spark, data_dir, spec, pending)
+    try:
+        bad = small_table(first_bad(decoded))
+        flagged = apply_error_policy(decoded, policies(spark, data_dir), bad)
+        result = _write_typed_and_feed(project_blocks(flagged.where("delivered")),
+                                       f"{out}/resume/batch_id={batch_id}/typed", f"{out}/feed", batch_id=batch_id,
+                                       sources=pending.select("source_id").distinct())
+    finally:
+        decoded.unpersist()
     pols = policies(spark, data_dir)
     progress = pending.groupBy("source_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("max_seq"))
     progress = progress.join(bad.select("source_id", "first_bad_seq"), "source_id", "left") \
@@ -200,7 +218,7 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
         F.current_timestamp().alias("committed_at"),
     ).where(F.col("last_seq") >= F.col("first_seq"))
     new_commits.write.mode("append").parquet(f"{out}/commits")
-    return _result(lines)
+    return result
 
 
 def _frame_blocks(spark, data_dir, spec, frame_df=None):
@@ -236,15 +254,17 @@ def block_feed_from_frames(spark: SparkSession, data_dir: str, out_dir: str | No
     out = _out(spark, out_dir, "feed-frames")
     fr = frames(spark, data_dir)
     decoded = keep_for_reuse(cluster_for_feed(_frame_blocks(spark, data_dir, spec, fr)))
-    flagged = _deliver(decoded, policies(spark, data_dir))
-    delivered = project_blocks(flagged.where("delivered"))
-    lines = _lines(delivered)
-    rejected(decoded.where(F.col("error") != F.lit(BAD_ENVELOPE))).write.mode("overwrite").parquet(f"{out}/rejects")
-    bad_frames = fr.join(decoded.where(F.col("error") == F.lit(BAD_ENVELOPE)).select("source_id", "seq", "error"),
-                         ["source_id", "seq"], "inner")
-    bad_frames.write.mode("overwrite").parquet(f"{out}/bad_frames")
-    write_feed(lines, f"{out}/feed", sources=fr.select("source_id").distinct())
-    return _result(lines)
+    try:
+        rejected(decoded.where(F.col("error") != F.lit(BAD_ENVELOPE))).write.mode("overwrite") \
+            .parquet(f"{out}/rejects")
+        bad_frames = fr.join(decoded.where(F.col("error") == F.lit(BAD_ENVELOPE)).select("source_id", "seq", "error"),
+                             ["source_id", "seq"], "inner")
+        bad_frames.write.mode("overwrite").parquet(f"{out}/bad_frames")
+        flagged = _deliver(decoded, policies(spark, data_dir))
+        return _write_typed_and_feed(project_blocks(flagged.where("delivered")), f"{out}/typed", f"{out}/feed",
+                                     sources=fr.select("source_id").distinct())
+    finally:
+        decoded.unpersist()
 
 
 def feed_readback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -321,7 +341,7 @@ def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame) -> DataFrame:
 def feed_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the skip feed that do not parse back to their block and payload bytes."""
     spec = load_spec(spark, data_dir)
-    decoded = _decoded_with_payload(spark, data_dir, spec)
+    decoded = cut_lineage(decode_messages(messages(spark, data_dir), spec, payload=True))
     blocks = project_blocks(decoded)
     return roundtrip_failures(blocks, render_feed(blocks))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, delay_seconds, hex_lower
-from chainfeed.operators.sequence import previous_in_source, running_max_before
+from chainfeed.operators.sequence import SEQ_BUCKET_COL, previous_in_source, running_max_before
 from chainfeed.plans.common import typed
 
 # Relative rank error of the approximate quantiles (1 / accuracy).
@@ -15,7 +15,7 @@ QUANTILE_ACCURACY = 10_000
 
 def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks whose number jumps by more than one over the source's previous block."""
-    t = typed(spark, data_dir).select("source_id", "seq", "block_num")
+    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_num")
     p = previous_in_source(t, ["block_num"])
     gap = p.where(F.col("block_num") > F.col("prev_block_num") + 1)
     return gap.select(
@@ -25,7 +25,7 @@ def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def falling_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks whose number is not above the largest one the source delivered before."""
-    t = typed(spark, data_dir).select("source_id", "seq", "block_num")
+    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_num")
     r = running_max_before(t, "block_num", "max_before")
     return r.where(F.col("block_num") <= F.col("max_before")).select("source_id", "seq", "block_num", "max_before")
 
@@ -41,7 +41,8 @@ def redelivered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_link_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive accepted blocks of a source whose parent hash is not the previous block's hash."""
-    t = typed(spark, data_dir).select("source_id", "seq", "block_hash", "parent_hash")
+    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_hash",
+                                                          "parent_hash")
     p = previous_in_source(t, ["block_hash"])
     broken = p.where(F.col("prev_seq").isNotNull() & (F.col("parent_hash") != F.col("prev_block_hash")))
     return broken.select(
