@@ -10,7 +10,7 @@ from chainfeed.operators.chainwalk import walk_parents
 from chainfeed.operators.sequence import rank_in_group
 from chainfeed.plans.common import small_table, source_chains, typed
 from chainfeed.plans.sequence import QUANTILE_ACCURACY
-from chainfeed.storage import cut_lineage
+from chainfeed.storage import build_from_cached, cut_lineage
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -55,7 +55,8 @@ def tip_table(blocks: DataFrame) -> DataFrame:
 
 def chain_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest delivered block of each chain."""
-    return tip_table(chain_blocks(spark, data_dir)).drop("tip_parent_hash")
+    b = chain_blocks(spark, data_dir).select("chain", "block_num", "block_hash", "parent_hash", "block_ts")
+    return build_from_cached(b, tip_table).drop("tip_parent_hash")
 
 
 def chain_block_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,19 +89,21 @@ def observer_block_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     size-checked broadcast of one row per observer.  No observer is paired
     with the chain's blocks.
     """
-    b = chain_blocks(spark, data_dir).select("source_id", "chain", "block_num")
-    ranks = rank_in_group(b.select("chain", "block_num").distinct(), "chain", "block_num", "_rank")
-    bounds = small_table(b.groupBy("source_id", "chain").agg(
-        F.min("block_num").alias("min_num"), F.max("block_num").alias("max_num"),
-        F.countDistinct("block_num").alias("delivered")))
-    low = ranks.join(bounds.select("source_id", "chain", F.col("min_num").alias("block_num")),
-                     ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_low"))
-    high = ranks.join(bounds.select("source_id", "chain", F.col("max_num").alias("block_num")),
-                      ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_high"))
-    out = bounds.join(low, "source_id").join(high, "source_id")
-    span = (F.col("_high") - F.col("_low") + 1).cast("bigint")
-    return out.select("source_id", "chain", "min_num", "max_num", "delivered", span.alias("chain_blocks"),
-                      (span - F.col("delivered")).cast("bigint").alias("missing"))
+    def misses(b):
+        ranks = rank_in_group(b.select("chain", "block_num").distinct(), "chain", "block_num", "_rank")
+        bounds = small_table(b.groupBy("source_id", "chain").agg(
+            F.min("block_num").alias("min_num"), F.max("block_num").alias("max_num"),
+            F.countDistinct("block_num").alias("delivered")))
+        low = ranks.join(bounds.select("source_id", "chain", F.col("min_num").alias("block_num")),
+                         ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_low"))
+        high = ranks.join(bounds.select("source_id", "chain", F.col("max_num").alias("block_num")),
+                          ["chain", "block_num"]).select("source_id", F.col("_rank").alias("_high"))
+        out = bounds.join(low, "source_id").join(high, "source_id")
+        span = (F.col("_high") - F.col("_low") + 1).cast("bigint")
+        return out.select("source_id", "chain", "min_num", "max_num", "delivered", span.alias("chain_blocks"),
+                          (span - F.col("delivered")).cast("bigint").alias("missing"))
+
+    return build_from_cached(chain_blocks(spark, data_dir).select("source_id", "chain", "block_num"), misses)
 
 
 def header_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 from chainfeed.functions import DEC20, delay_seconds, hex_lower
 from chainfeed.operators.sequence import SEQ_BUCKET_COL, previous_in_source, running_max_before
 from chainfeed.plans.common import typed
+from chainfeed.storage import build_from_cached
 
 # Relative rank error of the approximate quantiles (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
 
+def _ordered(spark: SparkSession, data_dir: str, cols) -> DataFrame:
+    """Accepted blocks with the given columns, clustered by source and seq bucket."""
+    return typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, *cols)
+
+
 def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks whose number jumps by more than one over the source's previous block."""
-    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_num")
-    p = previous_in_source(t, ["block_num"])
-    gap = p.where(F.col("block_num") > F.col("prev_block_num") + 1)
-    return gap.select(
-        "source_id", "seq", F.col("prev_block_num").alias("prev_num"), "block_num",
-        (F.col("block_num") - F.col("prev_block_num") - 1).cast(DEC20).alias("missing"))
+    def gaps(t):
+        p = previous_in_source(t, ["block_num"])
+        gap = p.where(F.col("block_num") > F.col("prev_block_num") + 1)
+        return gap.select(
+            "source_id", "seq", F.col("prev_block_num").alias("prev_num"), "block_num",
+            (F.col("block_num") - F.col("prev_block_num") - 1).cast(DEC20).alias("missing"))
+
+    return build_from_cached(_ordered(spark, data_dir, ["block_num"]), gaps)
 
 
 def falling_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks whose number is not above the largest one the source delivered before."""
-    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_num")
-    r = running_max_before(t, "block_num", "max_before")
-    return r.where(F.col("block_num") <= F.col("max_before")).select("source_id", "seq", "block_num", "max_before")
+    def falls(t):
+        r = running_max_before(t, "block_num", "max_before")
+        return r.where(F.col("block_num") <= F.col("max_before")).select("source_id", "seq", "block_num",
+                                                                          "max_before")
+
+    return build_from_cached(_ordered(spark, data_dir, ["block_num"]), falls)
 
 
 def redelivered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +52,14 @@ def redelivered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_link_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive accepted blocks of a source whose parent hash is not the previous block's hash."""
-    t = typed(spark, data_dir, seq_clustered=True).select("source_id", "seq", SEQ_BUCKET_COL, "block_hash",
-                                                          "parent_hash")
-    p = previous_in_source(t, ["block_hash"])
-    broken = p.where(F.col("prev_seq").isNotNull() & (F.col("parent_hash") != F.col("prev_block_hash")))
-    return broken.select(
-        "source_id", "seq", "prev_seq",
-        hex_lower("prev_block_hash").alias("expected_hex"), hex_lower("parent_hash").alias("parent_hex"))
+    def breaks(t):
+        p = previous_in_source(t, ["block_hash"])
+        broken = p.where(F.col("prev_seq").isNotNull() & (F.col("parent_hash") != F.col("prev_block_hash")))
+        return broken.select(
+            "source_id", "seq", "prev_seq",
+            hex_lower("prev_block_hash").alias("expected_hex"), hex_lower("parent_hash").alias("parent_hex"))
+
+    return build_from_cached(_ordered(spark, data_dir, ["block_hash", "parent_hash"]), breaks)
 
 
 def finality_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,18 @@ def keep_for_reuse(df):
     once they are consumed.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def build_from_cached(df, build):
+    """``build(df)`` computed with ``df`` cached, checkpointed, and ``df`` released.
+
+    For results that read one input several times (a summary joined back to
+    its rows, a self-join): the input is computed once and keeps its
+    partitioning while the result is built; the result is written to the
+    checkpoint folder, so nothing stays cached once it is returned.
+    """
+    cached = keep_for_reuse(df)
+    try:
+        return cut_lineage(build(cached))
+    finally:
+        cached.unpersist()
