@@ -21,6 +21,7 @@ def resume_point_table(log: DataFrame) -> DataFrame:
 
 
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source with commits: where a restarted feed resumes, and its commit history."""
     return resume_point_table(commits(spark, data_dir))
 
 
