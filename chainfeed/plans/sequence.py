@@ -41,6 +41,23 @@ def falling_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_cached(_ordered(spark, data_dir, ["block_num"]), falls)
 
 
+def finality_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted blocks whose last final number is below the source's previous block's.
+
+    A node's highest final block should never move backwards; a drop marks
+    replayed messages after a reconnect or a misbehaving node.  Within each
+    source, in seq order, one row per accepted block whose final_num is below
+    the final_num of the accepted block just before it: source_id, seq,
+    prev_seq, prev_final, final_num.
+    """
+    def drops(t):
+        p = previous_in_source(t, ["final_num"])
+        return p.where(F.col("final_num") < F.col("prev_final_num")).select(
+            "source_id", "seq", "prev_seq", F.col("prev_final_num").alias("prev_final"), "final_num")
+
+    return build_from_cached(_ordered(spark, data_dir, ["final_num"]), drops)
+
+
 def redelivered_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks (by hash) a source delivered two or more times under different seq."""
     t = typed(spark, data_dir).where(F.length("block_hash") > 0)
