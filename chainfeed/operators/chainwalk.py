@@ -12,7 +12,8 @@ Both are equi-joins on (chain, hash) between tables with one row per block, so
 no key is hot.  A walk stops at an empty parent hash, at a parent that was
 never delivered, or just before a hash would repeat; chains that have stopped
 drop out of later rounds.  Each round's tables are checkpointed to keep the
-plan short; the loop itself only reads one count per chain.
+plan short; the loop itself reads one row per chain, the deepest depth the
+round added, so its bookkeeping costs the new rows, not the whole walk.
 """
 
 from __future__ import annotations
@@ -45,21 +46,23 @@ def walk_parents(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     reached = cut_lineage(first)
     origin = starts.select("chain", "hash", F.lit(0).cast("bigint").alias("depth"))
     chains = {r["chain"] for r in starts.select("chain").collect()}
+    # Blocks per chain: a walk deeper than this has repeated a hash.
+    sizes = {r["chain"]: r["n"] for r in nodes.groupBy("chain").agg(F.count(F.lit(1)).alias("n")).collect()}
     done: set = set()
-    deepest = {r["chain"]: 1 for r in reached.select("chain").distinct().collect()}
+    deepest: dict = {}
     step = 1
     for _ in range(MAX_ROUNDS):
         active = reached.where(~F.col("chain").isin(list(done))) if done else reached
         grown = active.join(jump, ["chain", "hash"], "inner").where(F.col("to").isNotNull()) \
             .select("chain", F.col("to").alias("hash"), (F.col("depth") + step).alias("depth"))
         reached = cut_lineage(reached.unionByName(grown))
-        # Per chain: did the walk grow, and did a hash repeat (the start included)?
-        rows = (reached.unionByName(origin).groupBy("chain")
-                .agg(F.max("depth").alias("deepest"), F.count(F.lit(1)).alias("n"),
-                     F.countDistinct("hash").alias("distinct")).collect())
-        grew = {r["chain"] for r in rows if r["deepest"] > deepest.get(r["chain"], 0)}
-        cycled = {r["chain"] for r in rows if r["n"] > r["distinct"]}
-        deepest = {r["chain"]: r["deepest"] for r in rows}
+        # Only this round's rows (depth above step) are read: which chains grew, and how deep.
+        rows = reached.where(F.col("depth") > step).groupBy("chain").agg(F.max("depth").alias("deepest")).collect()
+        grew = {r["chain"] for r in rows}
+        deepest.update({r["chain"]: r["deepest"] for r in rows})
+        # A cycle makes a walk grow without end; once it is deeper than its chain has
+        # blocks it has repeated a hash, and the cut below trims it before the repeat.
+        cycled = {c for c, d in deepest.items() if d > sizes.get(c, 0)}
         done = (chains - grew) | cycled
         if done >= chains:
             break
