@@ -74,6 +74,7 @@ def walk_parents(nodes: DataFrame, starts: DataFrame) -> DataFrame:
     firsts = seen.groupBy("chain", "hash").agg(F.min("depth").alias("_d0"))
     cut = seen.join(firsts, ["chain", "hash"]).where(F.col("depth") > F.col("_d0")) \
         .groupBy("chain").agg(F.min("depth").alias("_cut"))
+    # One row per chain, and the chains are those of ``starts``, one row each.
     walk = reached.join(F.broadcast(cut), "chain", "left") \
         .where(F.col("_cut").isNull() | (F.col("depth") < F.col("_cut")))
     walk = walk.join(nodes.select("chain", "hash", "block_num"), ["chain", "hash"], "inner")

@@ -37,6 +37,9 @@ from chainfeed.storage import cut_lineage
 
 INIT_SEGMENT = "0-init"
 
+# Largest list of sources with an INIT segment that is broadcast; a longer one is joined by shuffle.
+MAX_BROADCAST_SOURCES = 1_000_000
+
 _PAD = 12
 
 
@@ -84,7 +87,9 @@ def write_init(spark: SparkSession, sources: DataFrame, path: str) -> None:
     todo = sources.select("source_id").distinct()
     if have:
         known = spark.createDataFrame([(s,) for s in sorted(have)], "source_id string")
-        todo = todo.join(F.broadcast(known), "source_id", "left_anti")
+        if len(have) <= MAX_BROADCAST_SOURCES:
+            known = F.broadcast(known)
+        todo = todo.join(known, "source_id", "left_anti")
     init = todo.select("source_id", F.lit(INIT_SEGMENT).alias("segment"), F.lit(INIT_LINE).alias("value"))
     _write_segments(init.select("value", "source_id", "segment"), path)
 
