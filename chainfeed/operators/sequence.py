@@ -17,6 +17,11 @@ all rows, to a single task.  These scans split each source into buckets of
    moves.
 
 Rows must be unique per (source_id, seq); remove landing copies first.
+``unique_in_seq_buckets`` does that in the shuffle step 1 needs, so the windows
+add no exchange.  Steps 1 and 2 read the input twice, and Spark does not share
+an exchange between the two sides of such a self-join: cache the input while
+the result is built (``chainfeed.storage.build_from_cached``) so that it is
+computed once.
 """
 
 from __future__ import annotations
