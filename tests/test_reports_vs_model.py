@@ -249,3 +249,18 @@ def test_feed_gaps_sees_a_repeated_file(spark, data_root, scratch_dir):
     report = feed.feed_gaps(lines, f"{scratch_dir}/feed").collect()
     assert sum(r["missing"] for r in report) == -extra
     assert sum(r["accepted"] for r in report) == lines.count()
+
+
+def test_appending_runs_keep_one_init_per_source(spark, data_root, scratch_dir):
+    from chainfeed.sinks.feed import read_feed
+
+    d = os.path.join(data_root, "sf0.001")
+    first = {(r["source_id"], r["seq"]) for r in feed.block_feed_batch(spark, d, scratch_dir).collect()}
+    recovered = {(r["source_id"], r["seq"]) for r in feed.halted_recovery_feed(spark, d, scratch_dir).collect()}
+    back = read_feed(spark, f"{scratch_dir}/feed").collect()
+    inits = [r for r in back if r["line"] == brute.INIT]
+    assert sorted(r["source_id"] for r in inits) == sorted({r["source_id"] for r in back})
+    assert all(r["position"] == 0 for r in inits)
+    # Every delivered line appears once: the first run's, then the recovered ones after them.
+    assert len(back) - len(inits) == len(first) + len(recovered)
+    assert not first & recovered
