@@ -312,9 +312,14 @@ def feed_gap_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return feed_gaps(block_feed_skip(spark, data_dir, out), f"{out}/feed")
 
 
-def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame) -> DataFrame:
-    """Checks of each feed line against its typed block: one row per failing check."""
-    t = typed_blocks.join(lines, ["source_id", "seq"], "inner")
+def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Checks of each feed line against its typed block: one row per failing check.
+
+    ``lines`` (source_id, seq, line) is joined to the blocks by key; when it is
+    None, ``typed_blocks`` already carries a ``line`` column, and no join (or
+    shuffle) is needed.
+    """
+    t = typed_blocks if lines is None else typed_blocks.join(lines, ["source_id", "seq"], "inner")
     parts = F.split(F.col("line"), " ", -1)
 
     def field(i):
@@ -341,9 +346,9 @@ def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame) -> DataFrame:
 def feed_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the skip feed that do not parse back to their block and payload bytes."""
     spec = load_spec(spark, data_dir)
-    decoded = cut_lineage(decode_messages(messages(spark, data_dir), spec, payload=True))
-    blocks = project_blocks(decoded)
-    return roundtrip_failures(blocks, render_feed(blocks))
+    blocks = project_blocks(decode_messages(messages(spark, data_dir), spec, payload=True))
+    # Each line is rendered beside the block it came from, so the checks need no join.
+    return roundtrip_failures(render_feed(blocks, keep=blocks.columns))
 
 
 def merged_feed_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
