@@ -66,8 +66,8 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     Sources in code point order, null last, weigh ``weights``, repeating.
     Returns these columns with source_size, target (of the source) and copies.
     The same rows and ``seed`` give the same mix.  Only whole documents are
-    taken; a second pass fills what the first leaves of a budget with documents
-    that still fit.  Empty documents are part of complete epochs only.
+    taken; a second pass fills what the first leaves of a budget with smaller
+    documents, as near as it gets.  Empty documents are part of complete epochs only.
     """
     by_source = F.asc_nulls_last("source")
     docs = cut_lineage(docs)
@@ -85,14 +85,16 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality"))
     joined = keyed.join(targets, keyed["source"].eqNullSafe(targets["of"])).drop("of")
     left = cut_lineage(joined.withColumn("picked", F.lit(0)))
-    for _ in range(2):
-        left = _fill(left, by_source)
+    left = _fill(_fill(left, by_source, 1.0), by_source, 0.5)
     return left.select(*docs.columns, "source_size", "target",
                        (F.col("epochs") + F.col("picked")).alias("copies"))
 
 
-def _fill(docs: DataFrame, by_source: Column) -> DataFrame:
-    """Pick documents in key order while their running size stays within the source's budget."""
+def _fill(docs: DataFrame, by_source: Column, inside: float) -> DataFrame:
+    """Pick documents in key order while the source's budget lasts.
+
+    The last document has to lie within the budget for at least its share ``inside``.
+    """
     open_ = (F.col("picked") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("budget"))
     docs = docs.withColumn("offered", F.when(open_, F.col("size")).otherwise(0))
     order = [by_source, F.col("key"), F.col("doc_id"), F.col("size")]
@@ -100,8 +102,9 @@ def _fill(docs: DataFrame, by_source: Column) -> DataFrame:
     starts = summed.groupBy("source").agg(F.min("sum_before").alias("start"))
     starts = cut_lineage(starts.withColumnRenamed("source", "of"))
     placed = summed.join(starts, summed["source"].eqNullSafe(starts["of"])).drop("of")
-    inside = F.col("sum_before") - F.col("start") + F.col("offered") <= F.col("budget")
-    picked = placed.withColumn("new", F.when((F.col("offered") > 0) & inside, 1).otherwise(0))
+    reached = F.col("sum_before") - F.col("start") + inside * F.col("offered")
+    fits = (F.col("offered") > 0) & (reached <= F.col("budget"))
+    picked = placed.withColumn("new", F.when(fits, 1).otherwise(0))
     picked = cut_lineage(picked)
     used = cut_lineage(picked.groupBy("source").agg(
         F.sum(F.col("new") * F.col("size")).alias("used")).withColumnRenamed("source", "of"))
