@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -28,6 +30,18 @@ def text_slices(texts: pa.Array, max_chars: int = SLICE_CHARS) -> Iterator[list[
         yield part
 
 
+def once_per_worker(key: tuple, make: Callable):
+    """What ``make`` returns, made once in each Python worker and kept for its later tasks.
+
+    The package is sent to workers by value, so its own globals start afresh with
+    every task; a module registered in the worker does not.
+    """
+    kept = sys.modules.setdefault("chainfeed_worker_state", ModuleType("chainfeed_worker_state"))
+    if getattr(kept, "key", None) != key:  # one at a time, so that memory stays bounded
+        kept.key, kept.value = key, make()
+    return kept.value
+
+
 def text_udf(returns: str, prepare: Callable[[], Callable[[list[str]], pa.Array]]):
     """A column function over a text column.
 

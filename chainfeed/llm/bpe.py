@@ -7,8 +7,8 @@ ranks of the two neighbouring pairs are looked up again, until no pair can be
 merged.  Short words are merged many at a time, one matrix row each; words
 above ``SHORT_WORD`` bytes use a heap, whose cost stays near-linear.
 
-Texts split into words that recur, so each task keeps the ids of words it has
-seen, up to ``CACHED_WORDS``; beyond that it starts the table afresh.
+Texts split into words that recur, so each worker keeps the ids of words it has
+seen.  Beyond ``CACHED_WORDS`` the latest are forgotten: common words come early.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainfeed.llm.arrow import text_udf
+from chainfeed.llm.arrow import once_per_worker, text_udf
 
 SHORT_WORD = 48
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 NO_RANK = np.int32(2**31 - 1)
 WORD_ROWS = 8192
 
@@ -77,57 +77,56 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where((self.keys[at] == key) & (right >= 0), self.ranks[at], NO_RANK)
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word."""
-        ids: list = [None] * len(words)
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all words: an order of the words, their counts in it, and all ids."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         order = np.argsort(sizes, kind="stable")
-        short = order[(sizes[order] > 0) & (sizes[order] <= SHORT_WORD)]
-        for start in range(0, len(short), WORD_ROWS):
-            self._merge_short(words, short[start:start + WORD_ROWS], sizes, ids)
-        for i in order[sizes[order] == 0]:
-            ids[i] = np.empty(0, np.int32)
-        for i in order[sizes[order] > SHORT_WORD]:
-            ids[i] = self._merge_long(words[i])
-        return ids
-
-    def _merge_short(self, words, rows, sizes, ids) -> None:
-        n = sizes[rows]
-        columns = np.arange(n.max())
+        short = order[:np.searchsorted(sizes[order], SHORT_WORD, "right")]
+        done = [self._merge_short([words[i] for i in short[at:at + WORD_ROWS]])
+                for at in range(0, len(short), WORD_ROWS)]
+        done += [(np.array([len(x)]), x)
+                 for x in (self._merge_long(words[i]) for i in order[len(short):])]
+        if not done:
+            return order, np.empty(0, np.int64), np.empty(0, np.int32)
+        return order, np.concatenate([n for n, _ in done]), np.concatenate([x for _, x in done])
+
+    def _merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token counts and ids of words up to ``SHORT_WORD`` bytes, a matrix row for each."""
+        n = np.fromiter(map(len, words), np.int64, len(words))
+        rows = np.arange(len(words))
+        columns = np.arange(max(n.max(), 1))
         inside = columns < n[:, None]
-        data = np.frombuffer(b"".join([words[i] for i in rows]), np.uint8)
+        data = np.frombuffer(b"".join(words), np.uint8)
         parts = np.full(inside.shape, -1, np.int32)
         parts[inside] = self.first[data]
-        parts[np.arange(len(rows)), n - 1] = self.last[data[np.cumsum(n) - 1]]
-        # A column of NO_RANK on the right keeps every neighbour inside the array.
+        some = n > 0
+        parts[rows[some], n[some] - 1] = self.last[data[np.cumsum(n)[some] - 1]]
+        merged = np.full(inside.shape, -1, np.int32)
+        # The last column has no right neighbour and always holds NO_RANK.
         ranks = np.full(inside.shape, NO_RANK, np.int32)
         ranks[:, :-1] = self.rank(parts[:, :-1], parts[:, 1:])
         while len(rows):
             at = ranks.argmin(axis=1)
             lowest = ranks[np.arange(len(rows)), at]
-            done = lowest == NO_RANK
-            if done.any():
-                for i, row, size in zip(rows[done], parts[done], n[done]):
-                    ids[i] = row[:size]
-                keep = ~done
-                rows, parts, ranks, n = rows[keep], parts[keep], ranks[keep], n[keep]
-                at, lowest = at[keep], lowest[keep]
-                if not len(rows):
-                    return
+            open_ = lowest != NO_RANK
+            if not open_.all():
+                merged[rows[~open_]] = parts[~open_]
+                rows, parts, ranks = rows[open_], parts[open_], ranks[open_]
+                at, lowest = at[open_], lowest[open_]
             row = np.arange(len(rows))
             # Delete the boundary: what lies right of it moves one place left.
-            moved = columns[:-1] > at[:, None]
-            parts[:, :-1] = np.where(moved, parts[:, 1:], parts[:, :-1])
+            parts[:, :-1] = np.where(columns[:-1] > at[:, None], parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(columns[:-1] > at[:, None], ranks[:, 1:], ranks[:, :-1])
+            parts[:, -1], ranks[:, -1] = -1, NO_RANK
             parts[row, at] = self.merged[lowest]
-            parts[:, -1] = -1
-            ranks[:, :-1] = np.where(columns[:-1] >= at[:, None], ranks[:, 1:], ranks[:, :-1])
-            ranks[:, -1] = NO_RANK
-            n = n - 1
+            # Look up the ranks of the new part with its neighbours.
             right = np.minimum(at + 1, len(columns) - 1)
-            ranks[row, at] = self.rank(parts[row, at], np.where(at + 1 < n, parts[row, right], -1))
+            ranks[row, at] = self.rank(parts[row, at], np.where(right > at, parts[row, right], -1))
             inner = np.flatnonzero(at > 0)
             before = at[inner] - 1
             ranks[inner, before] = self.rank(parts[inner, before], parts[inner, at[inner]])
+        kept = merged >= 0
+        return kept.sum(axis=1), merged[kept]
 
     def _merge_long(self, word: bytes) -> np.ndarray:
         parts = self.first[np.frombuffer(word, np.uint8)].tolist()
@@ -158,8 +157,16 @@ class MergeTable:
         return np.array([p for p in parts if p >= 0], np.int32)
 
 
+def forget_latest(table: dict, most: int) -> None:
+    """Remove the entries added last until ``most`` are left."""
+    for _ in range(len(table) - most):
+        table.popitem()
+
+
 class TextEncoder:
-    """Ids of whole texts under a byte-level vocabulary; ``encode_words`` merges unseen words.
+    """Ids of whole texts under a byte-level vocabulary; ``encode_words`` encodes unseen words.
+
+    It returns an order of the words, their token counts in that order, and all ids.
 
     Words are looked up by the stretches between single spaces, which are never
     merged across.  A text holding a run of white space that a split at spaces
@@ -194,23 +201,32 @@ class TextEncoder:
         return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
     def learn(self, pieces: Iterable[str]) -> None:
-        """Add the ids of ``pieces`` to the table."""
-        pieces = list(pieces)
-        words = [self.WORDS.findall(piece) for piece in pieces]
-        unique = list({w for found in words for w in found})
-        ids = dict(zip(unique, (np.asarray(x, np.uint32).tobytes() for x in self.encode_words(unique))))
-        for piece, found in zip(pieces, words):
-            self.seen[piece] = b"".join([ids[w] for w in found])
+        """Add the ids of ``pieces``, and of the words in them, to the table."""
+        seen, split, words = self.seen, {}, set()
+        for piece in pieces:
+            # A blank and letters are one word; anything else is split by the pattern.
+            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
+                words.add(piece)
+            else:
+                split[piece] = found = self.WORDS.findall(piece)
+                words.update(found)
+        new = [word for word in words if word not in seen]
+        order, counts, ids = self.encode_words(new)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        for i, start, end in zip(order, [0, *ends], ends):
+            seen[new[i]] = data[start:end]
+        for piece, found in split.items():
+            seen[piece] = b"".join([seen[word] for word in found])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids (unsigned 32-bit) of each text."""
         split = [self.pieces(text) for text in texts]
-        if len(self.seen) > self.cached:
-            self.seen = {}
         self.seen.update(self.special)
         self.learn(set().union(*split).difference(self.seen))
         get = self.seen.__getitem__
-        return [np.frombuffer(b"".join(map(get, pieces)), np.uint32) for pieces in split]
+        ids = [np.frombuffer(b"".join(map(get, pieces)), np.uint32) for pieces in split]
+        forget_latest(self.seen, self.cached)
+        return ids
 
 
 def read_definition(path: str) -> str:
@@ -233,10 +249,12 @@ def encode_texts(text: Column | str, tokenizer_path: str) -> Column:
     """
     definition = read_definition(tokenizer_path)
 
-    def prepare():
+    def make():
         table = MergeTable(definition)
-        encoder = TextEncoder(lambda words: table.encode([w.encode() for w in words]),
-                              table.special)
+        return TextEncoder(lambda words: table.encode([w.encode() for w in words]), table.special)
+
+    def prepare():
+        encoder = once_per_worker(("merge", definition), make)
         return lambda texts: id_lists(encoder.encode(texts))
 
     return text_udf("array<int>", prepare)(text)

@@ -76,8 +76,10 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataF
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """Rows of ``docs`` that stay, all columns; of fully repeated documents one row."""
-    decided = exact_duplicates(docs, index).filter("kept").select(
-        F.col("doc_id").alias("__id"), F.col("digest").alias("__digest")).distinct()
-    marked = docs.withColumn("__of", text_digest("text"))
-    same = marked["doc_id"].eqNullSafe(decided["__id"]) & (marked["__of"] == decided["__digest"])
-    return marked.join(decided, same, "left_semi").dropDuplicates(["doc_id", "__of"]).drop("__of")
+    # One partitioning, by id and digest, serves the join and what repeats within it.
+    key = [F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("doc_id").isNull().alias("__no_id")]
+    decided = exact_duplicates(docs, index).filter("kept").select("digest", *key).distinct()
+    marked = docs.select("*", text_digest("text").alias("__of"), *key)
+    decided = decided.withColumnRenamed("digest", "__of")
+    found = marked.join(decided, ["__of", "__id", "__no_id"], "left_semi")
+    return found.dropDuplicates(["__of", "__id", "__no_id"]).select(docs.columns)

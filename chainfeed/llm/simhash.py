@@ -151,7 +151,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
 
     The document with the group's smallest doc_id stays, as a single row.
     """
+    key = [F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("doc_id").isNull().alias("__no_id")]
     firsts = near_duplicates(docs, shingle, max_bits).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id")).distinct()
-    joined = docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["__id"]), "left_semi")
-    return joined.dropDuplicates(["doc_id"])
+        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*key).distinct()
+    # The join's partitioning by id also serves to leave one row of each.
+    found = docs.select("*", *key).join(firsts, ["__id", "__no_id"], "left_semi")
+    return found.dropDuplicates(["__id", "__no_id"]).select(docs.columns)

@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainfeed.llm.arrow import text_udf
-from chainfeed.llm.bpe import CACHED_WORDS, MergeTable, read_definition
+from chainfeed.llm.arrow import once_per_worker, text_udf
+from chainfeed.llm.bpe import CACHED_WORDS, MergeTable, forget_latest, read_definition
 
 
 def lower_case(text: str) -> str:
@@ -31,7 +31,8 @@ def whole_tokens(definition: str) -> list[str]:
     table = MergeTable(definition)
     plain = [t for i, t in enumerate(table.tokens) if t and i not in table.special.values()]
     unique = list(dict.fromkeys(plain))
-    found = [t for t, ids in zip(unique, table.encode(unique)) if len(ids) == 1]
+    order, counts, _ = table.encode(unique)
+    found = [unique[i] for i in order[counts == 1]]
     texts = []
     for token in found:
         try:
@@ -50,17 +51,17 @@ class TokenCounter:
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(map(regex.escape, self.table.special)))
         self.marks = list(self.table.special)
-        self.single = dict.fromkeys(single, 1)
+        self.single = frozenset(single)
         self.seen: dict[str, int] = {}
 
     def learn(self, stretches: list[str]) -> None:
         """Add the counts of stretches of text that hold no plain space."""
         split = [self.words.findall(lower_case(unicodedata.normalize("NFC", s))) for s in stretches]
         rest = list({w for words in split for w in words if w not in self.single})
-        counts = dict(zip(rest, map(len, self.table.encode([w.encode() for w in rest]))))
-        counts |= self.single
+        order, sizes, _ = self.table.encode([w.encode() for w in rest])
+        merged = {rest[i]: size for i, size in zip(order, sizes.tolist())}
         for stretch, words in zip(stretches, split):
-            self.seen[stretch] = sum([counts[w] for w in words])
+            self.seen[stretch] = sum([1 if w in self.single else merged[w] for w in words])
 
     def count(self, texts: list[str]) -> np.ndarray:
         totals, split = [], []
@@ -71,11 +72,11 @@ class TokenCounter:
                 text, marked = self.special.subn(" ", text)
             totals.append(marked)
             split.append(text.replace("\n", " ").split(" "))
-        if len(self.seen) > self.cached:
-            self.seen = {}
         self.learn(list(set().union(*split).difference(self.seen)))
         get = self.seen.__getitem__
-        return np.array([n + sum(map(get, words)) for n, words in zip(totals, split)], np.int64)
+        counts = [n + sum(map(get, words)) for n, words in zip(totals, split)]
+        forget_latest(self.seen, self.cached)
+        return np.array(counts, np.int64)
 
 
 def count_tokens(text: Column | str, tokenizer_path: str) -> Column:
@@ -84,7 +85,7 @@ def count_tokens(text: Column | str, tokenizer_path: str) -> Column:
     single = whole_tokens(definition)
 
     def prepare():
-        counter = TokenCounter(definition, single)
+        counter = once_per_worker(("count", definition), lambda: TokenCounter(definition, single))
         return lambda texts: pa.array(counter.count(texts), pa.int64())
 
     return text_udf("bigint", prepare)(text)

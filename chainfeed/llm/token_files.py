@@ -20,10 +20,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainfeed.llm import simple8b
-from chainfeed.llm.arrow import text_slices
-from chainfeed.llm.bpe import TextEncoder, read_definition
+from chainfeed.llm.arrow import once_per_worker, text_slices
+from chainfeed.llm.bpe import TextEncoder, byte_letters, read_definition
 from chainfeed.llm.ordering import running_totals
 
+# Words that the library gets as one line, and lines at a time.
+LINE_WORDS = 200
+LINES = 100
+
 RUNS = ("part int, run int, doc_ids array<bigint>, n_tokens array<bigint>, "
         "packed binary, offsets array<int>")
 
@@ -39,8 +43,28 @@ def library_encoder(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return TextEncoder(lambda words: [
-        e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], special)
+    blank = byte_letters()[ord(" ")]
+    starts = np.array([(tokenizer.id_to_token(i) or "").startswith(blank)
+                       for i in range(tokenizer.get_vocab_size())])
+
+    def encode_words(words: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        # Words that begin with a blank stay apart when joined, so they go to the
+        # library in lines; a token that begins with a blank begins a word.
+        joined = [i for i, w in enumerate(words) if w[0] == " " and not w.isspace()]
+        alone = sorted(set(range(len(words))).difference(joined))
+        lines = [joined[at:at + LINE_WORDS] for at in range(0, len(joined), LINE_WORDS)]
+        lines += [[i] for i in alone]
+        counts, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        for at in range(0, len(lines), LINES):
+            part = lines[at:at + LINES]
+            for line, found in zip(part, tokenizer.encode_batch_fast(
+                    ["".join([words[i] for i in line]) for line in part], add_special_tokens=False)):
+                ids.append(np.array(found.ids, np.uint32))
+                first = np.flatnonzero(starts[ids[-1]]) if len(line) > 1 else np.zeros(1, np.int64)
+                counts.append(np.diff(first, append=len(ids[-1])))
+        return [*joined, *alone], np.concatenate(counts), np.concatenate(ids)
+
+    return TextEncoder(encode_words, special)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
@@ -55,7 +79,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = library_encoder(definition), TaskContext.get().partitionId(), 0
+        encoder = once_per_worker(("library", definition), lambda: library_encoder(definition))
+        part, number = TaskContext.get().partitionId(), 0
         for rows in batches:
             at = 0
             for texts in text_slices(rows["text"]):
