@@ -148,6 +148,7 @@ def learn_languages(docs: DataFrame, most: int = TRAIN_DOCS) -> ByteTagger:
 
     Rows without text or language are left out.  The documents with the
     smallest hash of their id are used, so the same rows give the same network.
+    Without any, the network calls every text ``und``.
     """
     place = F.xxhash64("doc_id")
     spare = F.greatest(F.char_length("text") - STRETCH, F.lit(0)) + 1
@@ -156,7 +157,7 @@ def learn_languages(docs: DataFrame, most: int = TRAIN_DOCS) -> ByteTagger:
         place.alias("place"), F.substring("text", start, F.lit(STRETCH)).alias("stretch"), "lang"
     ).orderBy("place", "stretch").limit(most).collect()
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return train_tagger([""], [UNKNOWN], steps=0)
     return train_tagger([r["stretch"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -194,7 +195,7 @@ def identify_language(text: Column | str, tagger: ByteTagger) -> Column:
     def prepare():
         def work(texts):
             found = pooled(tagger, texts)
-            known = [any(map(str.isalpha, text)) for text in texts]
+            known = [tagger.languages != [UNKNOWN] and any(map(str.isalpha, t)) for t in texts]
             names = [tagger.languages[i] if k else UNKNOWN
                      for i, k in zip(found.argmax(axis=1).tolist(), known)]
             scores = np.where(known, np.clip(found.max(axis=1), 0, 1), 0.0) if texts else np.empty(0)

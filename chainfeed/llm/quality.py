@@ -121,15 +121,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS) ->
     """Fit on up to ``most`` documents of ``docs`` (doc_id, text) that ``labels`` marks.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; null is no label).  The
-    labels with the smallest hash of their doc_id are used.
+    labels with the smallest hash of their doc_id are used.  Without any
+    labelled document, the model scores every text 0.5.
     """
     chosen = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     # At most `most` rows, so the labels can be sent to every task.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select(
+    texts = docs.select("doc_id", "text")
+    rows = texts.join(F.broadcast(chosen), "doc_id").select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality").collect()
     if not rows:
-        raise ValueError("no labelled document to learn quality from")
+        size = WORD_FEATURES + STATISTICS
+        return FactorisationMachine(np.zeros(1), np.zeros(size), np.zeros((size, FACTORS)))
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return fit_machine([r["text"] for r in rows], [r["quality"] for r in rows])
 
