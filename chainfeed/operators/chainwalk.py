@@ -70,6 +70,8 @@ def walk_parents(nodes: DataFrame, starts: DataFrame) -> DataFrame:
             jump.select("chain", F.col("hash").alias("to"), F.col("to").alias("to2")), ["chain", "to"], "left")
             .select("chain", "hash", F.col("to2").alias("to")))
         step *= 2
+    else:
+        raise RuntimeError(f"the walk did not end within {MAX_ROUNDS} rounds")
     seen = reached.unionByName(origin)
     firsts = seen.groupBy("chain", "hash").agg(F.min("depth").alias("_d0"))
     cut = seen.join(firsts, ["chain", "hash"]).where(F.col("depth") > F.col("_d0")) \

@@ -43,6 +43,7 @@ from chainfeed.plans.common import (
 )
 from chainfeed.sinks.feed import (
     cluster_for_feed,
+    next_batch,
     read_feed,
     read_feed_lines,
     read_merged_feed,
@@ -50,9 +51,9 @@ from chainfeed.sinks.feed import (
     write_merged_feed,
 )
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
-from chainfeed.sources.landed import filter_block_topic
+from chainfeed.sources.landed import filter_block_topic, read_commits
 from chainfeed.spec import BAD_ENVELOPE
-from chainfeed.storage import cut_lineage, fresh_dir, keep_for_reuse
+from chainfeed.storage import cut_lineage, fresh_dir, keep_for_reuse, path_exists
 
 
 def _out(spark, out_dir, name):
@@ -129,9 +130,15 @@ def block_feed_skip(spark: SparkSession, data_dir: str, out_dir: str | None = No
         decoded.unpersist()
 
 
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """source_id, seq and error of each block message, written to the checkpoint folder."""
+    decoded = decode_messages(messages(spark, data_dir), load_spec(spark, data_dir))
+    return cut_lineage(decoded.select("source_id", "seq", "error"))
+
+
 def error_policy_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per block message: the source's policy and whether the message is delivered."""
-    decoded = cut_lineage(decode_messages(messages(spark, data_dir), load_spec(spark, data_dir)))
+    decoded = _outcomes(spark, data_dir)
     return _deliver(decoded, policies(spark, data_dir)).select("source_id", "seq", "policy", "delivered")
 
 
@@ -151,7 +158,7 @@ def halt_table(decoded: DataFrame, pols: DataFrame) -> DataFrame:
 
 def halt_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each halting source: first bad seq, its error, good blocks before and withheld after."""
-    decoded = cut_lineage(decode_messages(messages(spark, data_dir), load_spec(spark, data_dir)))
+    decoded = _outcomes(spark, data_dir)
     return halt_table(decoded, policies(spark, data_dir))
 
 
@@ -161,6 +168,7 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
     ``feed_dir`` is the output folder of an earlier ``block_feed_batch`` run; when
     None, that run is made first.  Appends a new batch to each halted source's
     feed (no second INIT) and records the policy switch under ``switches/``.
+    Running it again on the same folder writes the same batch again.
     """
     out = _out(spark, feed_dir, "feed-recovery")
     if feed_dir is None:
@@ -171,9 +179,17 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
         halts = small_table(halt_table(decoded, policies(spark, data_dir)).select("source_id", "first_bad_seq"))
         withheld = decoded.where(F.col("error").isNull()).join(halts, "source_id", "inner") \
             .where(F.col("seq") > F.col("first_bad_seq"))
-        result = _write_typed_and_feed(project_blocks(withheld), f"{out}/recovery/typed", f"{out}/feed", batch_id=1)
-        halts.select("source_id", "first_bad_seq", F.lit(HALT).alias("from_policy"), F.lit(SKIP).alias("to_policy"),
-                     F.current_timestamp().alias("switched_at")).write.mode("append").parquet(f"{out}/switches")
+        # The switches are recorded first: they name the batch that a repeated run writes again.
+        if path_exists(spark, f"{out}/switches/_SUCCESS"):
+            batch_id = spark.read.parquet(f"{out}/switches").agg(F.max("batch_id")).first()[0]
+        else:
+            batch_id = None
+        if batch_id is None:
+            batch_id = next_batch(spark, f"{out}/feed")
+            halts.select("source_id", "first_bad_seq", F.lit(HALT).alias("from_policy"), F.lit(SKIP).alias("to_policy"),
+                         F.lit(batch_id).cast("bigint").alias("batch_id"), F.current_timestamp().alias("switched_at")) \
+                .write.mode("append").parquet(f"{out}/switches")
+        result = _write_typed_and_feed(project_blocks(withheld), f"{out}/recovery/typed", f"{out}/feed", batch_id=batch_id)
         return result
     finally:
         decoded.unpersist()
@@ -184,18 +200,23 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
 
     Only messages above the resume point are processed; the halt policy looks
     at those messages only.  Appends to ``feed_dir/feed`` (INIT only for sources
-    that have none) and records one new commit per source under ``commits/``.
+    that have none) and records one new commit per source under ``commits/``,
+    which a later resume of the same folder continues from.
     """
     out = _out(spark, feed_dir, "feed-resume")
     spec = load_spec(spark, data_dir)
     log = commits(spark, data_dir)
+    if path_exists(spark, f"{out}/commits/_SUCCESS"):
+        log = log.unionByName(read_commits(spark, f"{out}/commits"))
+    # Written down, since this run adds to the log that it reads.
+    log = cut_lineage(log)
     resume = small_table(log.groupBy("source_id").agg(
         F.max("last_seq").alias("resume_seq"), F.max("batch_id").alias("last_batch")))
     msgs = messages(spark, data_dir).join(resume, "source_id", "left")
     pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
         .select(*messages(spark, data_dir).columns)
-    next_batch = log.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if next_batch is None else next_batch + 1
+    committed = log.agg(F.max("batch_id")).first()[0]
+    batch_id = max(next_batch(spark, f"{out}/feed"), 0 if committed is None else committed + 1)
     decoded = _decoded_with_payload(spark, data_dir, spec, pending)
     try:
         bad = small_table(first_bad(decoded))
@@ -312,7 +333,8 @@ def feed_gap_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return feed_gaps(block_feed_skip(spark, data_dir, out), f"{out}/feed")
 
 
-def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None,
+                       keep=("source_id", "seq")) -> DataFrame:
     """Checks of each feed line against its typed block: one row per failing check.
 
     ``lines`` (source_id, seq, line) is joined to the blocks by key; when it is
@@ -340,15 +362,52 @@ def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None)
         F.when(differs(F.expr("try_to_binary(element_at(split(line, ' ', -1), 9), 'base64')"), F.col("payload")),
                F.lit("payload")),
     ))
-    return t.select("source_id", "seq", F.explode(checks).alias("check"))
+    return t.select(*keep, F.explode(checks).alias("check"))
 
 
-def feed_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of the skip feed that do not parse back to their block and payload bytes."""
-    spec = load_spec(spark, data_dir)
-    blocks = project_blocks(decode_messages(messages(spark, data_dir), spec, payload=True))
-    # Each line is rendered beside the block it came from, so the checks need no join.
-    return roundtrip_failures(render_feed(blocks, keep=blocks.columns))
+def written_line_failures(feed_path: str, spec, spark: SparkSession) -> DataFrame:
+    """Checks of the lines in a feed's files, each against the block its own payload decodes to.
+
+    Lines are split from the files at line feeds.  Returns source_id, line and check.
+    """
+    lines = read_feed_lines(spark, feed_path)
+    encoded = F.expr("try_to_binary(element_at(split(line, ' ', -1), 9), 'base64')")
+    # Rows of a feed file carry no seq; the decoder only passes the column on.
+    decoded = decode_blocks(lines.select("source_id", F.lit(0).cast("bigint").alias("seq"), "line",
+                                         encoded.alias("payload")), spec)
+    broken = decoded.where(F.col("error").isNotNull()).select("source_id", "line", F.lit("payload").alias("check"))
+    blocks = project_blocks(decoded, extra=("line",))
+    return broken.unionByName(roundtrip_failures(blocks, keep=("source_id", "line")))
+
+
+def feed_roundtrip_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of the written skip feed that do not parse back to their block and payload bytes.
+
+    Writes the feed, reads its files and checks every line.  A failing line is
+    reported under the source and seq of the block it was written for; a line
+    that was written for none has no seq.  A block without a line is reported as
+    ``payload``.
+    """
+    out = _out(spark, out_dir, "feed-roundtrip")
+    meant = block_feed_skip(spark, data_dir, out)
+    return compare_feed(meant, f"{out}/feed", load_spec(spark, data_dir))
+
+
+def compare_feed(meant: DataFrame, feed_path: str, spec) -> DataFrame:
+    """source_id, seq and check of written lines that fail, and of meant lines that are missing.
+
+    ``meant`` has source_id, seq and line.  Lines are compared by digest and
+    count, so only digests are shuffled.
+    """
+    spark = meant.sparkSession
+    digest = F.sha2("line", 256).alias("digest")
+    wanted = meant.groupBy("source_id", digest).agg(F.min("seq").alias("seq"), F.count("*").alias("wanted"))
+    found = read_feed_lines(spark, feed_path).groupBy("source_id", digest).agg(F.count("*").alias("found"))
+    missing = wanted.join(found, ["source_id", "digest"], "left") \
+        .where(F.coalesce("found", F.lit(0)) < F.col("wanted")).select("source_id", "seq", F.lit("payload").alias("check"))
+    failed = written_line_failures(feed_path, spec, spark).select("source_id", digest, "check")
+    named = failed.join(wanted, ["source_id", "digest"], "left").select("source_id", "seq", "check")
+    return missing.unionByName(named).distinct()
 
 
 def merged_feed_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ Layout of a feed folder::
     <path>/source_id=<s>/segment=0-init/part-*.txt                 the INIT line
     <path>/source_id=<s>/segment=1-<batch>-<bucket>/part-*.txt     block lines
 
-``batch`` and ``bucket`` are zero-padded to 12 digits, so a source's feed is its
+``batch`` and ``bucket`` are zero-padded to the width of the largest number, so a source's feed is its
 segments read in path order, each file top to bottom.  A bucket holds the
 lines of ``width`` consecutive seq values, which bounds a segment file and
 lets a hot source spread over many write tasks.
@@ -40,7 +40,8 @@ INIT_SEGMENT = "0-init"
 # Largest list of sources with an INIT segment that is broadcast; a longer one is joined by shuffle.
 MAX_BROADCAST_SOURCES = 1_000_000
 
-_PAD = 12
+# Digits of the largest bigint, so that no number is ever cut.
+_PAD = 19
 
 
 def block_segment(batch_id: int, bucket: str = FEED_BUCKET_COL):
@@ -81,6 +82,14 @@ def sources_with_init(spark: SparkSession, path: str) -> set[str]:
     return out
 
 
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The first batch number above all batches in the feed folder (a directory listing)."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/source_id=*/segment=1-*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = [int(s.getPath().getName().split("-")[1]) for s in fs.globStatus(hpath) or []]
+    return max(numbers, default=-1) + 1
+
+
 def write_init(spark: SparkSession, sources: DataFrame, path: str) -> None:
     """Write the INIT segment for each source in ``sources`` that has none yet."""
     have = sources_with_init(spark, path)
@@ -124,16 +133,19 @@ def _with_positions(df: DataFrame, group_cols, max_splits: int = 1_000_000) -> D
     """Number rows 0, 1, ... per group in (segment, file, offset, line) order.
 
     Each input split keeps its line order inside one task, so a split's rows
-    are consecutive in ``monotonically_increasing_id``.  Only the per-split
-    counts (one row per split) meet in a window; the lines themselves never
-    leave their task except through a broadcast join on the split key.
+    are consecutive in ``monotonically_increasing_id``.  The numbered lines are
+    written to the checkpoint folder, because a second scan of the files may
+    split them in another way.  Only the per-split counts (one row per split)
+    meet in a window.  Part files count by their number, not by their name.
     """
     keyed = df.select("*", F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.file_block_start").alias("_start"),
                       F.monotonically_increasing_id().alias("_mid"))
-    split_key = [*group_cols, "segment", "_file", "_start"]
+    keyed = cut_lineage(keyed.withColumn(
+        "_part", F.regexp_extract("_file", r"/part-(\d+)[^/]*$", 1).cast("bigint")))
+    split_key = [*group_cols, "segment", "_part", "_file", "_start"]
     splits = keyed.groupBy(*split_key).agg(F.min("_mid").alias("_mid0"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group_cols).orderBy("segment", "_file", "_start") \
+    w = Window.partitionBy(*group_cols).orderBy("segment", "_part", "_file", "_start") \
         .rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_base", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     splits = cut_lineage(splits)

@@ -2,7 +2,7 @@
 
 Each observer stream declares its frame format.  ``json`` frames are parsed in
 the JVM with ``from_json`` (escapes such as ``\\u0042`` are resolved, extra keys
-ignored) and the base64 payload is decoded strictly with ``try_to_binary``.
+ignored) and the base64 payload is decoded strictly, whatever its size.
 ``proto`` frames are ``Envelope`` messages, decoded in the same single
 ``mapInArrow`` pass that lets JSON frames through untouched, so the frames are
 scanned once.  A frame that cannot be read keeps its row with
@@ -18,7 +18,8 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 from chainfeed.operators.wire import ENVELOPE_FIELDS, envelope_batches
 from chainfeed.spec import BAD_ENVELOPE, FRAME_FORMATS, WireSpec
 
-_JSON_SCHEMA = "payload string, topic string, version bigint, _corrupt string"
+_JSON_SCHEMA = ("frames array<struct<payload: string, topic: string, version: bigint>>, "
+                "complete boolean, _corrupt string")
 
 
 class UnknownFrameFormat(ValueError):
@@ -36,16 +37,31 @@ def check_formats(observers: DataFrame, max_rows: int = 1_000_000) -> None:
 
 
 def _json_columns():
-    text = F.regexp_replace(F.col("frame").cast("string"), r"^\s+|\s+$", "")
-    parsed = F.from_json(text, _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    payload = F.expr("try_to_binary(_j.payload, 'base64')")
+    """The parsed frame, whether it is unreadable, and its payload.
+
+    The frame is parsed as the only element of a list, with a mark behind it:
+    Spark ignores what follows a complete value, so text after the object, or
+    a second object, would otherwise pass.
+    """
+    frame = F.col("frame").cast("string")
+    text = F.regexp_replace(frame, r"^\s+|\s+$", "")
+    parsed = F.from_json(
+        F.concat(F.lit('{"frames":['), text, F.lit('],"complete":true}')), _JSON_SCHEMA,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+         "maxStringLen": str(2**31 - 1)})
+    encoded = F.col("_j.frames")[0]["payload"]
+    strict = (F.length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z")
+    payload = F.when(strict, F.try_to_binary(encoded, F.lit("base64")))
     bad = (
         F.col("frame").isNull()
+        | ~F.is_valid_utf8(frame)
         | ~text.startswith("{")
         | ~text.endswith("}")
         | F.col("_j").isNull()
         | F.col("_j._corrupt").isNotNull()
-        | (F.col("_j.payload").isNotNull() & payload.isNull())
+        | ~F.coalesce(F.col("_j.complete"), F.lit(False))
+        | (F.size("_j.frames") != 1)
+        | (encoded.isNotNull() & payload.isNull())
     )
     return parsed, bad, payload
 
@@ -73,8 +89,8 @@ def decode_envelopes(frames: DataFrame, formats: DataFrame, spec: WireSpec, keep
     return unwrapped.select(
         *keep,
         "format",
-        F.when(bad, None).when(is_json, F.col("_j.topic")).otherwise(F.col("proto_topic")).alias("topic"),
-        F.when(bad, None).when(is_json, F.coalesce(F.col("_j.version"), F.lit(0)))
+        F.when(bad, None).when(is_json, F.col("_j.frames")[0]["topic"]).otherwise(F.col("proto_topic")).alias("topic"),
+        F.when(bad, None).when(is_json, F.coalesce(F.col("_j.frames")[0]["version"], F.lit(0)))
         .otherwise(F.col("proto_version")).cast("bigint").alias("version"),
         F.when(bad, None).when(is_json, json_payload).otherwise(F.col("proto_payload")).alias("payload"),
         F.when(bad, F.lit(BAD_ENVELOPE)).alias("error"),

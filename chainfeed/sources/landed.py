@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from chainfeed.spec import MAX_LAYOUTS, WireSpec, default_spec, layouts_from_rows
+from chainfeed.spec import WireSpec, default_spec, layouts_from_rows
 
 MESSAGES_SCHEMA = StructType([
     StructField("source_id", StringType()),
@@ -138,12 +138,10 @@ def read_commits(spark: SparkSession, path: str) -> DataFrame:
 def read_registry(spark: SparkSession, path: str, base: WireSpec | None = None) -> WireSpec:
     """The header registry as a validated ``WireSpec``.
 
-    The registry is configuration of bounded size; it is read on the driver
-    (refusing more than ``MAX_LAYOUTS`` rows) and shipped inside the decoder.
+    The registry has one row per header type; it is read on the driver and
+    shipped inside the decoder.
     """
-    rows = read_table(spark, path, LAYOUTS_SCHEMA).limit(MAX_LAYOUTS + 1).collect()
-    if len(rows) > MAX_LAYOUTS:
-        raise ValueError(f"{path}: header registry exceeds {MAX_LAYOUTS} rows")
+    rows = read_table(spark, path, LAYOUTS_SCHEMA).collect()
     bad = [r["header_type"] for r in rows if r["header_type"] is None or r["message_name"] is None]
     if bad:
         raise ValueError(f"{path}: registry rows without header type or message name")

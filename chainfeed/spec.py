@@ -37,9 +37,6 @@ ERROR_ORDER = (BAD_PAYLOAD, MISSING_BLOCK_DATA, UNKNOWN_HEADER_TYPE, BAD_HEADER)
 
 FRAME_FORMATS = ("json", "proto")
 
-# Largest registry accepted; the registry is shipped to every task.
-MAX_LAYOUTS = 10_000
-
 
 @dataclass(frozen=True)
 class HeaderLayout:
@@ -87,8 +84,6 @@ class WireSpec:
         """Fail on the driver, before any data is read, if the spec is unusable."""
         if not self.block_topic:
             raise ValueError("the block topic must not be empty")
-        if len(self.layouts) > MAX_LAYOUTS:
-            raise ValueError(f"header registry has {len(self.layouts)} entries, above {MAX_LAYOUTS}")
         seen = set()
         pool = _pool_from(self.descriptor_set)
         for message in (self.envelope_message, self.block_message):
