@@ -17,6 +17,7 @@ given):
     bad_frames/                frames that could not be unwrapped (frames job)
     recovery/typed/, switches/ blocks delivered after a halt, and the policy switch
     resume/batch_id=N/typed/, commits/   blocks and progress records of a resumed run
+    new_types/typed/           blocks delivered once their header type was registered
 
 Per-source state (policy, first bad seq, resume point) has one row per source
 and is broadcast after its size is checked; the message rows are never
@@ -25,12 +26,14 @@ shuffled by source alone.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, FEED_BUCKET_COL, block_day, hex_lower, num_text
 from chainfeed.operators.blocks import audit_blocks, decode_blocks, project_blocks, rejected, render_feed
-from chainfeed.operators.policy import HALT, SKIP, apply_error_policy, first_bad, policy_of
+from chainfeed.operators.policy import HALT, SKIP, apply_error_policy, delivered_flag, first_bad, policy_of
 from chainfeed.plans.common import (
     commits,
     decode_messages,
@@ -51,8 +54,8 @@ from chainfeed.sinks.feed import (
     write_merged_feed,
 )
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
-from chainfeed.sources.landed import filter_block_topic, read_commits
-from chainfeed.spec import BAD_ENVELOPE
+from chainfeed.sources.landed import filter_block_topic, read_commits, read_messages, table_path
+from chainfeed.spec import BAD_ENVELOPE, BAD_HEADER, UNKNOWN_HEADER_TYPE, HeaderLayout, WireSpec
 from chainfeed.storage import cut_lineage, fresh_dir, keep_for_reuse, path_exists
 
 
@@ -94,15 +97,17 @@ def _write_typed_and_feed(delivered: DataFrame, typed_path: str, feed_path: str,
     return render_feed(typed_back)
 
 
-def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     table: str = "node_messages", spec: WireSpec | None = None) -> DataFrame:
     """The block feed of all landed messages under each source's error policy.
 
     Writes feed, typed blocks, rejects and audit; returns (source_id, seq, line)
-    of the delivered block messages.
+    of the delivered block messages.  ``table`` names the message table and
+    ``spec`` replaces the registry of ``data_dir``.
     """
-    spec = load_spec(spark, data_dir)
+    spec = spec or load_spec(spark, data_dir)
     out = _out(spark, out_dir, "feed-batch")
-    msgs = messages(spark, data_dir)
+    msgs = read_messages(spark, table_path(data_dir, table))
     decoded = _decoded_with_payload(spark, data_dir, spec, msgs)
     try:
         rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
@@ -242,6 +247,42 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     return result
 
 
+def new_header_type_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         new_types: list[HeaderLayout] | None = None) -> DataFrame:
+    """Register header types and deliver the blocks that a feed lacked for want of them.
+
+    Writes the feed of ``hub_messages`` under the registry as it is, then
+    appends, as a batch of its own, what the same feed delivers with
+    ``new_types`` registered too: blocks with a new tag, and under halt also good
+    blocks behind a stop that the new types lift.  The quarantine is written
+    anew with what is still rejected.  ``new_types`` defaults to
+    ``ShardHeaderV3``, laid out like ``ShardHeaderV2``.  Returns the appended
+    lines.
+    """
+    out = _out(spark, out_dir, "feed-new-types")
+    spec = load_spec(spark, data_dir)
+    if new_types is None:
+        new_types = [replace(known, header_type="ShardHeaderV3") for known in spec.layouts
+                     if known.header_type == "ShardHeaderV2"]
+    block_feed_batch(spark, data_dir, out, table="hub_messages", spec=spec)
+    larger = spec.with_layouts([*spec.layouts, *new_types])
+    decoded = _decoded_with_payload(spark, data_dir, larger,
+                                    read_messages(spark, table_path(data_dir, "hub_messages")))
+    try:
+        # One decoding tells both outcomes: a new tag used to be an error by itself.
+        lacked = F.coalesce(F.col("header_type").isin([t.header_type for t in new_types]), F.lit(False)) \
+            & (F.col("error").isNull() | (F.col("error") == F.lit(BAD_HEADER)))
+        before = decoded.withColumn("error", F.when(lacked, F.lit(UNKNOWN_HEADER_TYPE)).otherwise(F.col("error")))
+        stops = small_table(first_bad(before).select("source_id", F.col("first_bad_seq").alias("old_stop")))
+        flagged = _deliver(decoded, policies(spark, data_dir)).join(stops, "source_id", "left")
+        had = ~lacked & delivered_flag(first_bad_seq="old_stop")
+        rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        return _write_typed_and_feed(project_blocks(flagged.where(F.col("delivered") & ~had)),
+                                     f"{out}/new_types/typed", f"{out}/feed", batch_id=next_batch(spark, f"{out}/feed"))
+    finally:
+        decoded.unpersist()
+
+
 def _frame_blocks(spark, data_dir, spec, frame_df=None):
     """Decoded block messages unwrapped from frames, plus unreadable frames as bad rows."""
     obs = observers(spark, data_dir)

@@ -3,6 +3,7 @@
 import base64
 import glob
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -123,3 +124,20 @@ def test_a_changed_byte_in_a_feed_file_is_reported(spark, small, scratch_dir):
     os.remove(checksum)
     found = feed.compare_feed(meant, scratch_dir + "/feed", spec).collect()
     assert {r["check"] for r in found} == {"hashes", "payload"}
+
+
+def test_registering_a_type_delivers_exactly_what_the_feed_lacked(spark, data_root, scratch_dir):
+    small = os.path.join(data_root, "sf0.01")
+    spec = load_spec(spark, small)
+    known = next(t for t in spec.layouts if t.header_type == "ShardHeaderV2")
+    larger = spec.with_layouts([*spec.layouts, replace(known, header_type="ShardHeaderV3")])
+
+    def lines(frame):
+        return {tuple(r) for r in frame.select("source_id", "seq", "line").collect()}
+
+    earlier = lines(feed.block_feed_batch(spark, small, table="hub_messages"))
+    after = lines(feed.block_feed_batch(spark, small, table="hub_messages", spec=larger))
+    added = lines(feed.new_header_type_feed(spark, small, scratch_dir))
+    assert added and added == after - earlier and earlier <= after
+    assert _written(spark, scratch_dir) == sorted(line for _, _, line in after)
+    assert feed.new_header_type_feed(spark, small, new_types=[]).count() == 0
