@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from chainfeed.llm.arrow import once_per_worker, text_udf
 
 SHORT_WORD = 48
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 NO_RANK = np.int32(2**31 - 1)
 WORD_ROWS = 8192
 
@@ -90,6 +90,10 @@ class MergeTable:
             return order, np.empty(0, np.int64), np.empty(0, np.int32)
         return order, np.concatenate([n for n, _ in done]), np.concatenate([x for _, x in done])
 
+    def decode(self, ids: list[int]) -> str:
+        """Text of token ids; bytes that are not valid UTF-8 once joined become U+FFFD."""
+        return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
+
     def _merge_short(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token counts and ids of words up to ``SHORT_WORD`` bytes, a matrix row for each."""
         n = np.fromiter(map(len, words), np.int64, len(words))
@@ -241,6 +245,16 @@ def id_lists(ids: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
+def merge_encoder(definition: str) -> tuple[MergeTable, TextEncoder]:
+    """This worker's merge table and the text encoder that uses it."""
+
+    def make():
+        table = MergeTable(definition)
+        return table, TextEncoder(lambda words: table.encode([w.encode() for w in words]), table.special)
+
+    return once_per_worker(("merge", definition), make)
+
+
 def encode_texts(text: Column | str, tokenizer_path: str) -> Column:
     """Token ids (``array<int>``) of a text column; null counts as an empty text.
 
@@ -249,12 +263,8 @@ def encode_texts(text: Column | str, tokenizer_path: str) -> Column:
     """
     definition = read_definition(tokenizer_path)
 
-    def make():
-        table = MergeTable(definition)
-        return TextEncoder(lambda words: table.encode([w.encode() for w in words]), table.special)
-
     def prepare():
-        encoder = once_per_worker(("merge", definition), make)
+        _, encoder = merge_encoder(definition)
         return lambda texts: id_lists(encoder.encode(texts))
 
     return text_udf("array<int>", prepare)(text)
@@ -268,18 +278,30 @@ def decode_ids(ids: Column | str, tokenizer_path: str) -> Column:
     definition = read_definition(tokenizer_path)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = MergeTable(definition).tokens.__getitem__
+        table = MergeTable(definition)
         for lists in batches:
-            yield pa.array([
-                b"".join(map(token, scalar.values.to_numpy(zero_copy_only=False).tolist()))
-                .decode("utf-8", "replace") if scalar.is_valid else ""
-                for scalar in lists
-            ], pa.string())
+            yield pa.array([table.decode(ids.values.to_pylist()) if ids.is_valid else ""
+                            for ids in lists], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
 
 def token_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, token ids and the text decoded from them, for every row of ``docs``."""
-    encoded = docs.select("doc_id", encode_texts("text", tokenizer_path).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_ids("ids", tokenizer_path).alias("decoded"))
+    """doc_id, token ids and the text decoded from them, for every row of ``docs``.
+
+    Both ways run in one pass, so that the ids do not travel to a second worker.
+    """
+    definition = read_definition(tokenizer_path)
+
+    def prepare():
+        table, encoder = merge_encoder(definition)
+
+        def work(texts):
+            ids = encoder.encode(texts)
+            decoded = pa.array([table.decode(x.tolist()) for x in ids], pa.string())
+            return pa.StructArray.from_arrays([id_lists(ids), decoded], ["ids", "decoded"])
+
+        return work
+
+    both = text_udf("struct<ids: array<int>, decoded: string>", prepare)("text")
+    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")

@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import once_per_worker, text_udf
-from chainfeed.llm.bpe import CACHED_WORDS, MergeTable, forget_latest, read_definition
+from chainfeed.llm.bpe import MergeTable, forget_latest, read_definition
+
+# Words whose counts a worker keeps.
+COUNTED_WORDS = 800_000
 
 
 def lower_case(text: str) -> str:
@@ -45,7 +48,7 @@ def whole_tokens(definition: str) -> list[str]:
 class TokenCounter:
     """Counts tokens of whole texts for a word-level BPE file (lower case, no white space)."""
 
-    def __init__(self, definition: str, single: list[str], cached: int = CACHED_WORDS):
+    def __init__(self, definition: str, single: list[str], cached: int = COUNTED_WORDS):
         self.table, self.cached = MergeTable(definition), cached
         spec = json.loads(definition)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])

@@ -27,6 +27,8 @@ from chainfeed.llm.ordering import running_totals
 # Words that the library gets as one line, and lines at a time.
 LINE_WORDS = 200
 LINES = 100
+# Words whose ids a worker keeps: more than usual, since the library takes longer over them.
+LIBRARY_WORDS = 800_000
 
 RUNS = ("part int, run int, doc_ids array<bigint>, n_tokens array<bigint>, "
         "packed binary, offsets array<int>")
@@ -64,7 +66,7 @@ def library_encoder(definition: str) -> TextEncoder:
                 counts.append(np.diff(first, append=len(ids[-1])))
         return [*joined, *alone], np.concatenate(counts), np.concatenate(ids)
 
-    return TextEncoder(encode_words, special)
+    return TextEncoder(encode_words, special, LIBRARY_WORDS)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,

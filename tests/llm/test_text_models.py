@@ -40,6 +40,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(docs, library_ids):
     for row in found:
         assert row["ids"] == library_ids[row["doc_id"]]
         assert row["decoded"] == (TEXTS[row["doc_id"]] or "")
+    path = vocabulary("byte_bpe_50k.json")
+    apart = docs.select("doc_id", bpe.encode_texts("text", path).alias("ids")).select(
+        "doc_id", bpe.decode_ids("ids", path).alias("decoded")).collect()
+    assert {r["doc_id"]: r["decoded"] for r in apart} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
 def test_short_and_long_words_merge_alike():
