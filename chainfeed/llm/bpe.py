@@ -214,14 +214,17 @@ class TextEncoder:
             else:
                 split[piece] = found = self.WORDS.findall(piece)
                 words.update(found)
-        new = [word for word in words if word not in seen]
-        order, counts, ids = self.encode_words(new)
-        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
-        for i, start, end in zip(order, [0, *ends], ends):
-            seen[new[i]] = data[start:end]
+        self.add([word for word in words if word not in seen])
         for piece, found in split.items():
             seen[piece] = b"".join([seen[word] for word in found])
 
+    def add(self, words: list[str]) -> None:
+        """Encode ``words`` and keep their ids."""
+        order, counts, ids = self.encode_words(words)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
+        for i, start, end in zip(order, [0, *ends], ends):
+            self.seen[words[i]] = data[start:end]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids (unsigned 32-bit) of each text."""
         split = [self.pieces(text) for text in texts]

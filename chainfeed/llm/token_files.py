@@ -9,8 +9,10 @@ block of words starts.
 
 from __future__ import annotations
 
+import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,12 @@ from chainfeed.llm.arrow import once_per_worker, text_slices
 from chainfeed.llm.bpe import TextEncoder, byte_letters, read_definition
 from chainfeed.llm.ordering import running_totals
 
-# Words that the library gets as one line, and lines at a time.
-LINE_WORDS = 200
+# Pieces that the library gets as one line, and lines at a time.
+LINE_PIECES = 200
 LINES = 100
-# Words whose ids a worker keeps: more than usual, since the library takes longer over them.
+# Characters of text in a run of documents: few enough that their pieces stay in a core's cache.
+RUN_CHARS = 250_000
+# Pieces whose ids a worker keeps: more than usual, since the library takes longer over them.
 LIBRARY_WORDS = 800_000
 
 RUNS = ("part int, run int, doc_ids array<bigint>, n_tokens array<bigint>, "
@@ -39,35 +43,48 @@ RUNS_ARROW = pa.schema([
 ])
 
 
-def library_encoder(definition: str) -> TextEncoder:
-    """Whole texts encoded by the ``tokenizers`` library, each distinct word once."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    blank = byte_letters()[ord(" ")]
-    starts = np.array([(tokenizer.id_to_token(i) or "").startswith(blank)
-                       for i in range(tokenizer.get_vocab_size())])
-
-    def encode_words(words: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
-        # Words that begin with a blank stay apart when joined, so they go to the
-        # library in lines; a token that begins with a blank begins a word.
-        joined = [i for i, w in enumerate(words) if w[0] == " " and not w.isspace()]
-        alone = sorted(set(range(len(words))).difference(joined))
-        lines = [joined[at:at + LINE_WORDS] for at in range(0, len(joined), LINE_WORDS)]
-        lines += [[i] for i in alone]
+class LibraryEncoder(TextEncoder):
+    """Whole texts encoded by the ``tokenizers`` library, each distinct piece once.
+
+    A piece begins with the only blank that it holds, so pieces stay apart when
+    joined to lines, and a token that begins with a blank begins a piece.
+    """
+
+    def __init__(self, definition: str):
+        # A task has one core; threads of the library's own would take those of its neighbours.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        blank = byte_letters()[ord(" ")]
+        self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank)
+                                for i in range(self.tokenizer.get_vocab_size())])
+        super().__init__(self.encode_pieces, special, LIBRARY_WORDS)
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        self.add(list(pieces))
+
+    def encode_lines(self, lines: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        joined, alone = [], []
+        for i, piece in enumerate(pieces):
+            (joined if piece[0] == " " and not piece.isspace() else alone).append(i)
         counts, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
-        for at in range(0, len(lines), LINES):
-            part = lines[at:at + LINES]
-            for line, found in zip(part, tokenizer.encode_batch_fast(
-                    ["".join([words[i] for i in line]) for line in part], add_special_tokens=False)):
-                ids.append(np.array(found.ids, np.uint32))
-                first = np.flatnonzero(starts[ids[-1]]) if len(line) > 1 else np.zeros(1, np.int64)
-                counts.append(np.diff(first, append=len(ids[-1])))
+        for at in range(0, len(joined), LINES * LINE_PIECES):
+            some = [pieces[i] for i in joined[at:at + LINES * LINE_PIECES]]
+            found = self.encode_lines(["".join(some[k:k + LINE_PIECES])
+                                       for k in range(0, len(some), LINE_PIECES)])
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found))))
+            counts.append(np.diff(np.flatnonzero(self.starts[ids[-1]]), append=len(ids[-1])))
+        for at in range(0, len(alone), LINES):
+            found = self.encode_lines([pieces[i] for i in alone[at:at + LINES]])
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found))))
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
         return [*joined, *alone], np.concatenate(counts), np.concatenate(ids)
 
-    return TextEncoder(encode_words, special, LIBRARY_WORDS)
-
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
                       end_id: int | None = None) -> None:
@@ -81,11 +98,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_worker(("library", definition), lambda: library_encoder(definition))
+        encoder = once_per_worker(("library", definition), lambda: LibraryEncoder(definition))
         part, number = TaskContext.get().partitionId(), 0
         for rows in batches:
             at = 0
-            for texts in text_slices(rows["text"]):
+            for texts in text_slices(rows["text"], RUN_CHARS):
                 ids = [np.concatenate([x, end]) for x in encoder.encode(texts)]
                 packed, offsets = simple8b.pack(np.concatenate(ids))
                 yield pa.RecordBatch.from_pylist([{
