@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from chainfeed.functions import DEC20, FEED_BUCKET_COL, feed_line, hex_lower, parent_num
-from chainfeed.operators.wire import BLOCK_FIELDS, block_batches
+from chainfeed.operators.wire import BLOCK_FIELDS, block_batches, release_batches
 from chainfeed.spec import WireSpec
 
 TYPED_COLUMNS = ["source_id", "seq", "header_type", "block_num", "block_hash", "parent_num",
@@ -32,9 +32,26 @@ def decode_blocks(messages: DataFrame, spec: WireSpec) -> DataFrame:
     (tag not registered exactly), bad_header.  Other columns pass through.
     """
     spec.validate()
-    fields = list(messages.schema.fields)
-    fields += [StructField(name, _parse_datatype_string(t)) for name, t in BLOCK_FIELDS]
-    return messages.mapInArrow(block_batches(spec), StructType(fields))
+    return messages.mapInArrow(block_batches(spec), _with_block_fields(messages))
+
+
+def decode_exports(messages: DataFrame, releases: dict[str, WireSpec]) -> DataFrame:
+    """As ``decode_blocks``, for messages of several node releases, told apart by ``schema_id``.
+
+    Keeps the block messages of known releases by their own topic.  Without its
+    release a message cannot be told from others, so all of those are kept, with
+    the error unknown_schema.
+    """
+    known = F.coalesce(F.col("schema_id").isin(list(releases)), F.lit(False))
+    wanted = ~known
+    for name, spec in releases.items():
+        wanted = wanted | ((F.col("schema_id") == name) & (F.col("topic") == spec.block_topic))
+    return messages.where(wanted).mapInArrow(release_batches(releases), _with_block_fields(messages))
+
+
+def _with_block_fields(messages: DataFrame) -> StructType:
+    return StructType([*messages.schema.fields,
+                       *[StructField(name, _parse_datatype_string(t)) for name, t in BLOCK_FIELDS]])
 
 
 def resolve_header_types(decoded: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from chainfeed.spec import (
     BAD_PAYLOAD,
     MISSING_BLOCK_DATA,
     UNKNOWN_HEADER_TYPE,
+    UNKNOWN_SCHEMA,
     WireSpec,
     _pool_from,
 )
@@ -86,7 +87,9 @@ class BlockDecoder:
         block = self.block_cls.DESCRIPTOR
         self.block_data = _Path(block, spec.block_data_path)
         self.final_nonce = _Path(block, spec.final_nonce_path)
-        data = block.fields_by_number[spec.block_data_path[-1]].message_type
+        data = block
+        for number in spec.block_data_path:
+            data = data.fields_by_number[number].message_type
         self.header_bytes = _Path(data, spec.header_bytes_path)
         self.header_type = _Path(data, spec.header_type_path)
         self.header_hash = _Path(data, spec.header_hash_path)
@@ -162,18 +165,35 @@ def _column(batch, name):
     return batch.column(batch.schema.get_field_index(name))
 
 
+def _with_blocks(batch, rows):
+    """``batch`` with the block columns of ``rows`` appended."""
+    cols = list(zip(*rows)) if rows else [[] for _ in BLOCK_FIELDS]
+    arrays = [pa.array(list(c), type=t) for c, t in zip(cols, _BLOCK_ARROW)]
+    return pa.RecordBatch.from_arrays(list(batch.columns) + arrays,
+                                      names=list(batch.schema.names) + [n for n, _ in BLOCK_FIELDS])
+
+
 def block_batches(spec: WireSpec, payload_col: str = "payload"):
     """mapInArrow function: appends the block columns to every batch."""
 
     def run(batches):
         dec = _decoder("block", spec)
         for batch in batches:
-            rows = [dec.decode(p) for p in _column(batch, payload_col).to_pylist()]
-            cols = list(zip(*rows)) if rows else [[] for _ in BLOCK_FIELDS]
-            arrays = [pa.array(list(c), type=t) for c, t in zip(cols, _BLOCK_ARROW)]
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + arrays,
-                names=list(batch.schema.names) + [n for n, _ in BLOCK_FIELDS])
+            yield _with_blocks(batch, [dec.decode(p) for p in _column(batch, payload_col).to_pylist()])
+
+    return run
+
+
+def release_batches(releases: dict[str, WireSpec]):
+    """mapInArrow function: as ``block_batches``, each row by the release that its schema_id names."""
+
+    def run(batches):
+        decoders = {name: _decoder("block", spec) for name, spec in releases.items()}
+        unknown = (None,) * (len(BLOCK_FIELDS) - 1) + (UNKNOWN_SCHEMA,)
+        for batch in batches:
+            pairs = zip(_column(batch, "schema_id").to_pylist(), _column(batch, "payload").to_pylist())
+            yield _with_blocks(batch, [decoders[name].decode(payload) if name in decoders else unknown
+                                       for name, payload in pairs])
 
     return run
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from chainfeed.spec import WireSpec, default_spec, layouts_from_rows
+from chainfeed.spec import WireSpec, default_spec, layouts_from_rows, release_spec
 
 MESSAGES_SCHEMA = StructType([
     StructField("source_id", StringType()),
@@ -64,12 +64,26 @@ COMMITS_SCHEMA = StructType([
     StructField("committed_at", TimestampType()),
 ])
 
+EXPORTS_SCHEMA = StructType([*MESSAGES_SCHEMA.fields, StructField("schema_id", StringType())])
+
+RELEASES_SCHEMA = StructType([
+    StructField("schema_id", StringType()),
+    StructField("descriptor_set", BinaryType()),
+    StructField("block_topic", StringType()),
+    StructField("block_message", StringType()),
+    *[StructField(name, ArrayType(IntegerType())) for name in (
+        "block_data_path", "header_type_path", "header_bytes_path", "block_hash_path", "final_num_path")],
+    StructField("header_types", ArrayType(LAYOUTS_SCHEMA)),
+])
+
 TABLES = {
     "node_messages": MESSAGES_SCHEMA,
     "ws_frames": FRAMES_SCHEMA,
     "observers": OBSERVERS_SCHEMA,
     "header_layouts": LAYOUTS_SCHEMA,
     "feed_commits": COMMITS_SCHEMA,
+    "node_exports": EXPORTS_SCHEMA,
+    "wire_schemas": RELEASES_SCHEMA,
 }
 
 
@@ -149,6 +163,11 @@ def read_registry(spark: SparkSession, path: str, base: WireSpec | None = None)
     return (base or default_spec()).with_layouts(layouts)
 
 
+def read_releases(spark: SparkSession, path: str) -> dict[str, WireSpec]:
+    """The wire schema of each node release; one row per release, read where jobs are planned."""
+    return {r["schema_id"]: release_spec(r) for r in read_table(spark, path, RELEASES_SCHEMA).collect()}
+
+
 MESSAGE_KEY = ["source_id", "seq"]
 
 

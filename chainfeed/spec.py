@@ -33,6 +33,7 @@ MISSING_BLOCK_DATA = "missing_block_data"
 UNKNOWN_HEADER_TYPE = "unknown_header_type"
 BAD_HEADER = "bad_header"
 BAD_ENVELOPE = "bad_envelope"
+UNKNOWN_SCHEMA = "unknown_schema"
 ERROR_ORDER = (BAD_PAYLOAD, MISSING_BLOCK_DATA, UNKNOWN_HEADER_TYPE, BAD_HEADER)
 
 FRAME_FORMATS = ("json", "proto")
@@ -53,6 +54,7 @@ class HeaderLayout:
 class WireSpec:
     descriptor_set: bytes
     package: str
+    # Empty where messages arrive without an envelope.
     envelope_message: str = "Envelope"
     block_message: str = "Block"
     # Paths are field numbers, outermost first.
@@ -86,7 +88,7 @@ class WireSpec:
             raise ValueError("the block topic must not be empty")
         seen = set()
         pool = _pool_from(self.descriptor_set)
-        for message in (self.envelope_message, self.block_message):
+        for message in filter(None, (self.envelope_message, self.block_message)):
             pool.FindMessageTypeByName(self.full_name(message))
         for layout in self.layouts:
             if layout.header_type in seen:
@@ -172,3 +174,23 @@ def layouts_from_rows(rows) -> list[HeaderLayout]:
                      tuple(r["prev_hash_path"]), tuple(r["timestamp_path"]))
         for r in rows
     ]
+
+
+def release_spec(row) -> WireSpec:
+    """The spec of one node release from its ``wire_schemas`` row.
+
+    The row's paths start at the block message; those of the tag, header and
+    hash must pass through the block data message.
+    """
+    data = tuple(row["block_data_path"])
+    inside = {}
+    for name, column in (("header_type_path", "header_type_path"), ("header_bytes_path", "header_bytes_path"),
+                         ("header_hash_path", "block_hash_path")):
+        path = tuple(row[column])
+        if path[:len(data)] != data:
+            raise ValueError(f"{row['schema_id']}: {column} {list(path)} lies outside the block data message")
+        inside[name] = path[len(data):]
+    spec = WireSpec(descriptor_set=bytes(row["descriptor_set"]), package="", envelope_message="",
+                    block_message=row["block_message"], block_data_path=data,
+                    final_nonce_path=tuple(row["final_num_path"]), block_topic=row["block_topic"], **inside)
+    return spec.with_layouts(layouts_from_rows(row["header_types"]))
