@@ -200,6 +200,20 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
         decoded.unpersist()
 
 
+def progress_log(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Commits of the stopped feed in ``data_dir`` and of the runs that continued it in ``out``."""
+    log = commits(spark, data_dir)
+    if path_exists(spark, f"{out}/commits"):
+        log = log.unionByName(read_commits(spark, f"{out}/commits"))
+    return log
+
+
+def free_batch(spark: SparkSession, log: DataFrame, out: str) -> int:
+    """A batch number above all those in the progress log and in the feed files."""
+    committed = log.agg(F.max("batch_id")).first()[0]
+    return max(next_batch(spark, f"{out}/feed"), 0 if committed is None else committed + 1)
+
+
 def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Continue a stopped feed after each source's last committed seq.
 
@@ -210,18 +224,14 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     """
     out = _out(spark, feed_dir, "feed-resume")
     spec = load_spec(spark, data_dir)
-    log = commits(spark, data_dir)
-    if path_exists(spark, f"{out}/commits/_SUCCESS"):
-        log = log.unionByName(read_commits(spark, f"{out}/commits"))
     # Written down, since this run adds to the log that it reads.
-    log = cut_lineage(log)
+    log = cut_lineage(progress_log(spark, data_dir, out))
     resume = small_table(log.groupBy("source_id").agg(
         F.max("last_seq").alias("resume_seq"), F.max("batch_id").alias("last_batch")))
     msgs = messages(spark, data_dir).join(resume, "source_id", "left")
     pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
         .select(*messages(spark, data_dir).columns)
-    committed = log.agg(F.max("batch_id")).first()[0]
-    batch_id = max(next_batch(spark, f"{out}/feed"), 0 if committed is None else committed + 1)
+    batch_id = free_batch(spark, log, out)
     decoded = _decoded_with_payload(spark, data_dir, spec, pending)
     try:
         bad = small_table(first_bad(decoded))

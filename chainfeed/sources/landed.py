@@ -20,6 +20,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from chainfeed.sources.footers import (
+    FILES_PER_TASK,
+    declared_columns,
+    deviating_files,
+    from_sound_file,
+    tasks_can_open,
+)
 from chainfeed.spec import WireSpec, default_spec, layouts_from_rows, release_spec
 
 MESSAGES_SCHEMA = StructType([
@@ -96,13 +103,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Compare the files' own schema (footer only) with the declared one."""
-    found = spark.read.parquet(path).schema
-    want = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    if sorted(want) != sorted(got):
-        raise SchemaMismatch(f"{path}: columns {got} differ from the declared {want}")
+def check_schema(spark: SparkSession, path: str, schema: StructType, **options) -> None:
+    """Compare the columns of every file at ``path`` (footers only) with the declared ones.
+
+    A folder without files has nothing to refuse.  The footers are read in
+    tasks; on a file system that only Spark can open, they are read one by one.
+    """
+    files = spark.read.options(**options).schema(schema).parquet(path).inputFiles()
+    if len(files) > 1 and tasks_can_open(files[0]):
+        table = spark.createDataFrame([(f,) for f in files], "path string")
+        bad = deviating_files(table.repartition(-(-len(files) // FILES_PER_TASK)), schema).first()
+        if bad:
+            raise SchemaMismatch(bad["problem"])
+        return
+    want = declared_columns(schema)
+    for file in files:
+        found = declared_columns(spark.read.parquet(file).schema)
+        if found != want:
+            raise SchemaMismatch(f"{file}: columns {found} differ from the declared {want}")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -117,10 +135,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType, streaming: bo
     """Read Parquet at ``path`` with ``schema``.
 
     A stream watches a folder for new files; when ``path`` names a single file,
-    the stream watches its folder for files of that name.
+    the stream watches its folder for files of that name.  Files that land
+    later are checked as they are read.
     """
     if check:
-        check_schema(spark, path, schema)
+        check_schema(spark, path, schema, **{k: v for k, v in options.items() if k == "recursiveFileLookup"})
     reader = spark.readStream if streaming else spark.read
     if streaming and _is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
@@ -128,7 +147,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType, streaming: bo
         options = {"pathGlobFilter": name, **options}
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.schema(schema).parquet(path)
+    table = reader.schema(schema).parquet(path)
+    if streaming and check and tasks_can_open(path):
+        table = table.where(from_sound_file(F.col("_metadata.file_path"), schema))
+    return table
 
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
@@ -146,7 +168,8 @@ def read_observers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, COMMITS_SCHEMA)
+    """A progress log: its files may lie in folders of their own, one per batch."""
+    return read_table(spark, path, COMMITS_SCHEMA, recursiveFileLookup="true")
 
 
 def read_registry(spark: SparkSession, path: str, base: WireSpec | None = None) -> WireSpec:
