@@ -50,6 +50,7 @@ from chainfeed.sinks.feed import (
     read_feed,
     read_feed_lines,
     read_merged_feed,
+    refuse_leftovers,
     write_feed,
     write_merged_feed,
 )
@@ -89,6 +90,7 @@ def _write_typed_and_feed(delivered: DataFrame, typed_path: str, feed_path: str,
     the result does not depend on the cache the caller releases afterwards.
     """
     spark = delivered.sparkSession
+    refuse_leftovers(delivered, feed_path, batch_id)
     delivered.drop(FEED_BUCKET_COL).write.mode("overwrite").parquet(typed_path)
     typed_back = spark.read.parquet(typed_path)
     if audit_path:
@@ -110,10 +112,11 @@ def block_feed_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
     msgs = read_messages(spark, table_path(data_dir, table))
     decoded = _decoded_with_payload(spark, data_dir, spec, msgs)
     try:
-        rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
         flagged = _deliver(decoded, policies(spark, data_dir))
-        return _write_typed_and_feed(project_blocks(flagged.where("delivered")), f"{out}/typed", f"{out}/feed",
-                                     sources=msgs.select("source_id").distinct(), audit_path=f"{out}/audit")
+        result = _write_typed_and_feed(project_blocks(flagged.where("delivered")), f"{out}/typed", f"{out}/feed",
+                                       sources=msgs.select("source_id").distinct(), audit_path=f"{out}/audit")
+        rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
+        return result
     finally:
         decoded.unpersist()
 
@@ -128,9 +131,10 @@ def block_feed_skip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     msgs = messages(spark, data_dir)
     decoded = _decoded_with_payload(spark, data_dir, spec, msgs)
     try:
+        result = _write_typed_and_feed(project_blocks(decoded), f"{out}/typed", f"{out}/feed",
+                                       sources=msgs.select("source_id").distinct())
         rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
-        return _write_typed_and_feed(project_blocks(decoded), f"{out}/typed", f"{out}/feed",
-                                     sources=msgs.select("source_id").distinct())
+        return result
     finally:
         decoded.unpersist()
 

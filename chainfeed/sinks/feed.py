@@ -7,7 +7,7 @@ Layout of a feed folder::
 
 ``batch`` and ``bucket`` are zero-padded to the width of the largest number, so a source's feed is its
 segments read in path order, each file top to bottom.  A bucket holds the
-lines of ``width`` consecutive seq values, which bounds a segment file and
+lines of a fixed number of consecutive seq values, which bounds a segment file and
 lets a hot source spread over many write tasks.
 
 The lines of one (source_id, bucket) must meet in one task, in seq order.
@@ -19,6 +19,12 @@ feed is written without a second shuffle of the payloads.  The segments are
 then sorted within each task; with the partition columns leading the sort,
 the writer keeps that order.
 
+How many seq values a segment spans is the session setting
+``chainfeed.feed.segmentWidth`` (default 65,536), which the shuffle and the sink
+both follow: choose it so that this many blocks fill one task and one file
+well, for example 256 for blocks of 1 MB.  Every run that continues a feed may
+use another width, but a batch is written again with the width it had.
+
 Writes use dynamic partition overwrite: writing a batch again (a replayed
 micro-batch) replaces that batch's segments and leaves the rest of the feed.
 Nothing is ever collected to the driver or coalesced into one task.
@@ -44,6 +50,17 @@ MAX_BROADCAST_SOURCES = 1_000_000
 _PAD = 19
 
 
+WIDTH_SETTING = "chainfeed.feed.segmentWidth"
+
+
+class LeftoverLines(ValueError):
+    """Writing a batch again would leave lines of its first run in the feed."""
+
+
+def segment_width(spark: SparkSession) -> int:
+    return int(spark.conf.get(WIDTH_SETTING, str(FEED_BUCKET)))
+
+
 def block_segment(batch_id: int, bucket: str = FEED_BUCKET_COL):
     return F.concat(F.lit(f"1-{batch_id:0{_PAD}d}-"), F.lpad(F.col(bucket).cast("string"), _PAD, "0"))
 
@@ -55,10 +72,10 @@ def cluster_for_feed(df: DataFrame) -> DataFrame:
     seq are whole-row copies) with one hash shuffle on (source_id,
     feed_bucket), leaving each task's rows sorted by (source_id, feed_bucket,
     seq).  Keep ``feed_bucket`` on the rows that become lines and
-    ``write_feed`` reuses this shuffle.  A bucket is at most ``FEED_BUCKET``
+    ``write_feed`` reuses this shuffle.  A bucket spans ``segment_width``
     consecutive seq values, so a hot source spreads over many tasks.
     """
-    b = df.withColumn(FEED_BUCKET_COL, feed_bucket())
+    b = df.withColumn(FEED_BUCKET_COL, feed_bucket(segment_width(df.sparkSession)))
     return b.repartition("source_id", FEED_BUCKET_COL).dropDuplicates(["source_id", FEED_BUCKET_COL, "seq"])
 
 
@@ -103,18 +120,42 @@ def write_init(spark: SparkSession, sources: DataFrame, path: str) -> None:
     _write_segments(init.select("value", "source_id", "segment"), path)
 
 
-def ordered_segments(lines: DataFrame, batch_id: int = 0, width: int = FEED_BUCKET) -> DataFrame:
+def _bucketed(lines: DataFrame) -> DataFrame:
+    if FEED_BUCKET_COL in lines.columns:
+        return lines
+    return lines.withColumn(FEED_BUCKET_COL, feed_bucket(segment_width(lines.sparkSession)))
+
+
+def refuse_leftovers(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Raise ``LeftoverLines`` if batch ``batch_id`` has segments that ``lines`` would not replace.
+
+    Nothing that an earlier run wrote is ever removed, so a run with fewer
+    lines, say after a source changed from skip to halt, needs a new folder.
+    """
+    spark = lines.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/source_id=*/segment=1-{batch_id:0{_PAD}d}-*")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [(unquote(s.getPath().getParent().getName().split("=", 1)[1]), s.getPath().getName().split("=", 1)[1])
+             for s in fs.globStatus(hpath) or []]
+    if found:
+        old = spark.createDataFrame(found, "source_id string, segment string")
+        new = _bucketed(lines).select("source_id", block_segment(batch_id).alias("segment")).distinct()
+        left = old.join(new, ["source_id", "segment"], "left_anti").first()
+        if left:
+            raise LeftoverLines(f"{path}: segment {left['segment']} of {left['source_id']} comes from an earlier run "
+                                f"of batch {batch_id} and has no lines in this one; write to a new folder")
+
+
+def ordered_segments(lines: DataFrame, batch_id: int = 0) -> DataFrame:
     """The rows ``write_feed`` writes: (value, source_id, segment), in file order within each task."""
-    if FEED_BUCKET_COL not in lines.columns or width != FEED_BUCKET:
-        lines = lines.withColumn(FEED_BUCKET_COL, feed_bucket(width))
+    lines = _bucketed(lines)
     in_bucket = Window.partitionBy("source_id", FEED_BUCKET_COL).orderBy("seq")
     seg = lines.select(F.col("line").alias("value"), "source_id", block_segment(batch_id).alias("segment"),
                        F.row_number().over(in_bucket).alias("_pos"))
     return seg.sortWithinPartitions("source_id", "segment", "_pos").select("value", "source_id", "segment")
 
 
-def write_feed(lines: DataFrame, path: str, batch_id: int = 0, sources: DataFrame | None = None,
-               width: int = FEED_BUCKET) -> None:
+def write_feed(lines: DataFrame, path: str, batch_id: int = 0, sources: DataFrame | None = None) -> None:
     """Write block lines (source_id, seq, line[, feed_bucket]) as the segments of batch ``batch_id``.
 
     ``sources``: sources that must have an INIT line even without blocks.
@@ -126,7 +167,7 @@ def write_feed(lines: DataFrame, path: str, batch_id: int = 0, sources: DataFram
     else:
         sources = sources.select("source_id").unionByName(lines.select("source_id"))
     write_init(spark, sources, path)
-    _write_segments(ordered_segments(lines, batch_id, width), path)
+    _write_segments(ordered_segments(lines, batch_id), path)
 
 
 def _with_positions(df: DataFrame, group_cols, max_splits: int = 1_000_000) -> DataFrame:

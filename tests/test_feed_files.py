@@ -9,7 +9,15 @@ import pytest
 
 from chainfeed.plans import feed, streams
 from chainfeed.plans.common import load_spec
-from chainfeed.sinks.feed import next_batch, read_feed, read_feed_lines, read_merged_feed, write_feed
+from chainfeed.sinks.feed import (
+    LeftoverLines,
+    next_batch,
+    read_feed,
+    read_feed_lines,
+    read_merged_feed,
+    refuse_leftovers,
+    write_feed,
+)
 from chainfeed.sources.envelopes import decode_envelopes
 from chainfeed.spec import default_spec
 
@@ -59,6 +67,28 @@ def test_segments_keep_their_order_for_the_largest_positions(spark, scratch_dir)
     assert next_batch(spark, scratch_dir + "/feed") == 4
 
 
+def test_a_batch_is_not_written_again_over_lines_that_would_stay(spark, small, scratch_dir):
+    feed.block_feed_skip(spark, small, scratch_dir)
+    before = _written(spark, scratch_dir)
+    lines = feed.block_feed_skip(spark, small, scratch_dir)
+    source = lines.agg({"source_id": "max"}).first()[0]
+    with pytest.raises(LeftoverLines, match="new folder"):
+        refuse_leftovers(lines.where(lines.source_id != source), scratch_dir + "/feed", 0)
+    assert _written(spark, scratch_dir) == before
+
+
+def test_segments_follow_the_width_of_the_session(spark, small, scratch_dir):
+    spark.conf.set("chainfeed.feed.segmentWidth", "64")
+    try:
+        want = feed.block_feed_skip(spark, small, scratch_dir).collect()
+    finally:
+        spark.conf.unset("chainfeed.feed.segmentWidth")
+    segments = {(r["source_id"], int(r["segment"].rsplit("-", 1)[1]))
+                for r in read_feed_lines(spark, scratch_dir + "/feed").collect()}
+    assert segments == {(r["source_id"], r["seq"] // 64) for r in want}
+    assert _written(spark, scratch_dir) == sorted(r["line"] for r in want)
+
+
 def test_positions_do_not_depend_on_how_files_are_split(spark, scratch_dir):
     lines = spark.range(5000).selectExpr("'s' source_id", "id seq", "concat('line ', id) line")
     write_feed(lines, scratch_dir + "/feed")

@@ -14,7 +14,7 @@ LAYOUTS = [
     HeaderLayout("MetaHeader", "HeaderMeta", (1,), (5,), (4,)),
 ]
 
-# Blocks made up for the test (hashes "hash", "prev hash", 0xabcd, ...) and their expected lines;
+# Small blocks (hashes "hash", "prev hash", 0xabcd, ...) and the lines that the feed format asks for;
 # the last field is the base64 of the block message itself.
 EXPECTED = [
     "FIRE BLOCK 1 68617368 0 707265762068617368 0 100 "
@@ -56,7 +56,7 @@ def test_unknown_fields_survive(spark):
     (None, "missing_block_data"),
     (b"", "missing_block_data"),
     (bytes([0x10, 0x01]), "missing_block_data"),
-    (b"invalid payload", "bad_payload"),
+    (b"not a block", "bad_payload"),
     (bytes([0x0A, 0x00]), "unknown_header_type"),
     (bytes([0x0A, 0x0C, 0x0A, 0x01, 0x08, 0x12, 0x07]) + b"unknown", "unknown_header_type"),
     (bytes([0x0A, 0x12, 0x0A, 0x01, 0x08, 0x12, 0x0D]) + b"ShardHeaderV1", "bad_header"),
