@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import text_udf
 from chainfeed.llm.components import connected_components
+from chainfeed.llm.digests import text_digest
 from chainfeed.storage import cut_lineage
 
 BITS = 64
@@ -127,6 +128,18 @@ def crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
         "a", F.col("fingerprint").alias("b"))
 
 
+def with_roots(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` (one row per ``fingerprint``) with ``root``, the smallest fingerprint of its group.
+
+    A group is all that can be reached over links of at most ``max_bits`` bits, 1 or 2.
+    """
+    if max_bits not in (1, 2):
+        raise ValueError("max_bits must be 1 or 2")
+    roots = connected_components(fingerprint_links(prints, max_bits))
+    return prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+        *prints.columns, F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """doc_id, fingerprint (``bigint``) and component_id of every row of ``docs``.
 
@@ -134,13 +147,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     reached over links of at most ``max_bits`` differing bits.  Equal texts
     always share a component.  ``max_bits`` is 1 or 2.
     """
-    if max_bits not in (1, 2):
-        raise ValueError("max_bits must be 1 or 2")
     prints = cut_lineage(docs.select("doc_id", simhash("text", shingle).alias("fingerprint")))
     unique = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(unique, max_bits))
-    placed = unique.join(roots, unique["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    placed = with_roots(unique, max_bits)
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = cut_lineage(placed.join(smallest, "root").select("fingerprint", "component_id"))
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -149,11 +158,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """Rows of ``docs`` with one document of each near-duplicate group, all columns.
 
-    The document with the group's smallest doc_id stays, as a single row.
+    The document with the group's smallest doc_id stays, as a single row; one
+    without a doc_id stays only when the whole group has none.  Among documents
+    that share the doc_id, the smallest text digest decides.
     """
-    key = [F.coalesce("doc_id", F.lit(0)).alias("__id"), F.col("doc_id").isNull().alias("__no_id")]
-    firsts = near_duplicates(docs, shingle, max_bits).filter(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*key).distinct()
-    # The join's partitioning by id also serves to leave one row of each.
-    found = docs.select("*", *key).join(firsts, ["__id", "__no_id"], "left_semi")
-    return found.dropDuplicates(["__id", "__no_id"]).select(docs.columns)
+    # Fields of a struct are compared with null equal to null.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_digest("text").alias("digest"))
+    unique = cut_lineage(docs.select(simhash("text", shingle).alias("fingerprint"), key.alias("first")).groupBy(
+        "fingerprint").agg(F.min("first").alias("first")))
+    firsts = with_roots(unique, max_bits).groupBy("root").agg(F.min("first").alias("__key"))
+    # The join's partitioning by key also serves to leave one row of each.
+    found = docs.withColumn("__key", key).join(firsts, "__key", "left_semi")
+    return found.dropDuplicates(["__key"]).select(docs.columns)
