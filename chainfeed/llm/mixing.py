@@ -9,9 +9,10 @@ weight, and taken from the start until the budget of words is used up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainfeed.llm.digests import text_digest
 from chainfeed.llm.ordering import running_totals
 from chainfeed.storage import cut_lineage
 
@@ -33,9 +34,10 @@ def plain_share(text: Column | str, size: Column | str) -> Column:
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
-    """doc_id and source of every document with its size in words and its quality weight."""
+    """doc_id, source and text digest of every document with its size in words and its quality weight."""
     sized = docs.select("doc_id", "source", "text", word_count("text").alias("size"))
-    return sized.select("doc_id", "source", "size", plain_share("text", "size").alias("quality"))
+    return sized.select("doc_id", "source", text_digest("text").alias("digest"), "size",
+                        plain_share("text", "size").alias("quality"))
 
 
 def source_targets(sources: DataFrame, most: float) -> DataFrame:
@@ -62,7 +64,8 @@ def source_targets(sources: DataFrame, most: float) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 0) -> DataFrame:
     """How often the mix takes each document.
 
-    ``docs`` has doc_id, source, size (words) and quality (weight above 0).
+    ``docs`` has doc_id, source, size (words) and quality (weight above 0), and
+    may have digest, which tells documents apart that share a doc_id or lack one.
     Sources in code point order, null last, weigh ``weights``, repeating.
     Returns these columns with source_size, target (of the source) and copies.
     The same rows and ``seed`` give the same mix.  Only whole documents are
@@ -70,7 +73,7 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     documents, as near as it gets.  Empty documents are part of complete epochs only.
     """
     by_source = F.asc_nulls_last("source")
-    docs = cut_lineage(docs)
+    docs, columns = cut_lineage(docs), docs.columns
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     placed = running_totals(sizes, [by_source], F.lit(1), "place")
     pattern = F.array(*[F.lit(float(w)) for w in weights])
@@ -80,13 +83,16 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     targets = cut_lineage(targets.select(
         F.col("source").alias("of"), "source_size", "target", epochs.cast("int").alias("epochs"),
         (F.col("target") - epochs * F.col("source_size")).alias("budget")))
-    # Uniform in (0, 1), from the document's id.
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
+    if "digest" not in docs.columns:
+        docs = docs.withColumn("digest", F.lit(None).cast("binary"))
+    # Uniform in (0, 1), from the document's id, or its text when it has none.
+    drawn = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("digest")))
+    uniform = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)
     keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality"))
     joined = keyed.join(targets, keyed["source"].eqNullSafe(targets["of"])).drop("of")
     left = cut_lineage(joined.withColumn("picked", F.lit(0)))
     left = _fill(_fill(left, by_source, 1.0), by_source, 0.5)
-    return left.select(*docs.columns, "source_size", "target",
+    return left.select(*columns, "source_size", "target",
                        (F.col("epochs") + F.col("picked")).alias("copies"))
 
 
@@ -97,7 +103,7 @@ def _fill(docs: DataFrame, by_source: Column, inside: float) -> DataFrame:
     """
     open_ = (F.col("picked") == 0) & (F.col("size") > 0) & (F.col("size") <= F.col("budget"))
     docs = docs.withColumn("offered", F.when(open_, F.col("size")).otherwise(0))
-    order = [by_source, F.col("key"), F.col("doc_id"), F.col("size")]
+    order = [by_source, F.col("key"), F.col("doc_id"), F.col("size"), F.col("digest")]
     summed = cut_lineage(running_totals(docs, order, "offered", "sum_before"))
     starts = summed.groupBy("source").agg(F.min("sum_before").alias("start"))
     starts = cut_lineage(starts.withColumnRenamed("source", "of"))
@@ -115,7 +121,12 @@ def _fill(docs: DataFrame, by_source: Column, inside: float) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as ``mix_sources`` takes them, same columns."""
+    # Fields of a struct are compared with null equal to null.
     taken = mix_sources(sized_documents(docs), weights, most, seed).filter("copies > 0").groupBy(
-        F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["__id"]))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(docs.columns)
+        F.struct("doc_id", "source", "digest").alias("__key")).agg(F.collect_list("copies").alias("__copies"))
+    key = F.struct("doc_id", "source", text_digest("text").alias("digest"))
+    joined = docs.withColumn("__key", key).join(taken, "__key")
+    # Rows that repeat id, source and text are taken as often as the mix took any of them.
+    place = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    counted = joined.withColumn("__times", F.get("__copies", place - 1)).filter("__times > 0")
+    return counted.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__times"))).select(docs.columns)
