@@ -1,11 +1,13 @@
 """Document fingerprints by winnowing.
 
-A text is read as pieces: words, cut after ``PIECE`` letters.  Every run of
-``gram`` pieces is hashed, and from each window of ``window`` consecutive hashes
-the smallest is kept, the rightmost on ties.  Any passage of
-``gram + window - 1`` pieces that two texts share therefore leaves at least one
-common hash in both fingerprints.  Positions are kept beside the hashes, so a
-match can be located.
+A text is read as pieces.  A word is one piece.  Where no white space parts the
+words (Chinese, Japanese, Thai, or more than ``LONGEST_WORD`` characters on end),
+``PIECE`` characters from every character on are one, so that equal passages have
+equal pieces wherever they start.  Every run of ``gram`` pieces is hashed, and from
+each window of ``window`` consecutive hashes the smallest is kept, the rightmost
+on ties.  Any passage of ``gram + window - 1`` whole pieces that two texts share
+therefore leaves at least one common hash in both fingerprints.  Positions are
+kept beside the hashes, so a match can be located.
 
 Everything here is built-in array functions.
 """
@@ -16,6 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE = 8
+LONGEST_WORD = 32
+# Thai to Burmese, Khmer, Chinese and Japanese: written without spaces between words.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"(?<!\S)(?:[^\s{UNSPACED}]{{1,{LONGEST_WORD}}}+|\S{{1,{PIECE}}}+)(?!\S)"
+# Group 1 is the piece.  The match itself is the whole word, or else one character.
+PIECES = rf"(?=({WORD}|\S{{{PIECE}}}))(?:(?<!\S)\1(?!\S)|\S)"
 GRAM = 3
 WINDOW = 8
 # Positions take the lower 32 bits of a packed entry, hashes the 31 above.
@@ -36,7 +44,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM,
     """
     pieces, found = "__pieces", "__found"
     df = df.withColumn(pieces, F.coalesce(
-        F.regexp_extract_all(text, F.lit(rf"\S{{1,{PIECE}}}"), F.lit(0)), F.array().cast("array<string>")))
+        F.regexp_extract_all(text, F.lit(PIECES), F.lit(1)), F.array().cast("array<string>")))
 
     def entry(piece: Column, at: Column) -> Column:
         run = F.xxhash64(piece, *[F.get(pieces, at + i) for i in range(1, gram)])
