@@ -10,13 +10,25 @@ when even the lower bound of its posterior lies above the accepted rate.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import cache
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfeed.storage import cut_lineage
 
-# Public suffixes of two labels; any other suffix is the last label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "gov.uk", "org.uk")
+
+@cache
+def known_suffixes() -> tuple[str, ...]:
+    """Public suffixes of several labels that registries use, as rules of the Public Suffix List.
+
+    Suffixes that companies offer below their own domains (``github.io``) are not among them.
+    """
+    lines = files("chainfeed.llm").joinpath("public_suffixes.txt").read_text("utf-8").splitlines()
+    return tuple(line for line in lines if not line.startswith("//"))
 
 
 def url_host(url: Column) -> Column:
@@ -30,15 +42,35 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def public_suffix(host: Column) -> Column:
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+def suffix_labels(host: Column, suffixes: Iterable[str] | None = None) -> Column:
+    """Number of labels in a host's public suffix: those of the longest fitting rule, else 1.
+
+    ``suffixes`` are rules such as ``co.uk``, ``*.ck`` (any label before ``ck``)
+    and ``!www.ck`` (an exception from that); by default ``known_suffixes``.
+    """
+    by_end, most = defaultdict(list), 1
+    for rule in known_suffixes() if suffixes is None else suffixes:
+        by_end[rule.rpartition(".")[2]].append(rule)
+        most = max(most, rule.count(".") + 1)
+    # One text of rules per last label, so that a host is compared with few of them.
+    listed = "\n".join(f"{end}= {' '.join(rules)} " for end, rules in by_end.items())
+    rules = F.try_element_at(F.str_to_map(F.lit(listed), F.lit("\n"), F.lit("=")), F.substring_index(host, ".", -1))
+
+    def has(mark: str, labels: int) -> Column:
+        return F.contains(rules, F.concat(F.lit(" " + mark), F.substring_index(host, ".", -labels), F.lit(" ")))
+
+    found = [F.when(has("!", n), n - 1) for n in range(most, 1, -1)]
+    found += [F.when(has("", n) | has("*.", n - 1), n) for n in range(most, 1, -1)]
+    return F.coalesce(*found, F.lit(1))
+
+
+def public_suffix(host: Column, suffixes: Iterable[str] | None = None) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -suffix_labels(host, suffixes))
 
 
-def registered_domain(host: Column) -> Column:
+def registered_domain(host: Column, suffixes: Iterable[str] | None = None) -> Column:
     """The public suffix and the label before it."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    return F.call_function("substring_index", host, F.lit("."), -suffix_labels(host, suffixes) - 1)
 
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Column:
@@ -55,16 +87,18 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.645,
+                    suffixes: Iterable[str] | None = None) -> DataFrame:
     """host, bad_rate (posterior mean) and bad_rate_low (lower bound) from labelled outcomes.
 
     ``outcomes`` has ``host`` and ``bad`` (boolean; null is no outcome).  The
     bound is ``z`` standard deviations below the mean of the beta posterior.
+    ``suffixes`` are the public suffixes (see ``suffix_labels``).
     """
     counts = cut_lineage(outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.count_if("bad").alias("k"))
-        .withColumn("domain", registered_domain(F.col("host")))
-        .withColumn("suffix", public_suffix(F.col("host"))))
+        .withColumn("domain", registered_domain(F.col("host"), suffixes))
+        .withColumn("suffix", public_suffix(F.col("host"), suffixes)))
     total = counts.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("prior")).first()["prior"]
 
     def level(name: str, prior: Column) -> Column:
@@ -84,20 +118,21 @@ def host_reputation(outcomes: DataFrame, strength: float = 20.0, z: float = 1.64
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]],
-               accepted: float = 0.3) -> DataFrame:
+               accepted: float = 0.3, suffixes: Iterable[str] | None = None) -> DataFrame:
     """page_id, host, path, rule, verdict, bad_rate and bad_rate_low of every row of ``pages``.
 
     The verdict (``allow`` or ``block``) is that of the longest fitting rule,
     else ``block`` when the host's ``bad_rate_low`` exceeds ``accepted``.  Hosts
     without outcomes are judged by their domain and suffix.  Null URLs and those
-    without ``://`` have an empty host, judged like any other.
+    without ``://`` have an empty host, judged like any other.  ``suffixes`` are
+    the public suffixes (see ``suffix_labels``).
     """
     url = F.col("url")
     split = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     known = outcomes.select("host", "bad").union(
         split.select("host", F.lit(None).cast("boolean")))
     # Written first, so that Spark can split the pages of a very common host.
-    reputation = cut_lineage(host_reputation(known))
+    reputation = cut_lineage(host_reputation(known, suffixes=suffixes))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     judged = split.join(reputation, "host").withColumn("rule", rule)
     by_rule = F.create_map(*[F.lit(x) for pair in rules for x in pair])[F.col("rule")] if rules else F.lit(None)

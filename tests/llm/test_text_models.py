@@ -158,3 +158,16 @@ def test_urls_are_judged_by_the_longest_rule_or_their_host(spark):
         ("shop.com", "/en/1"), ("new.farm.org", "/y"), ("fine.net", ""), ("", ""), ("", ""), ("", "")]
     assert 0.5 < found[5]["bad_rate"] < found[4]["bad_rate"]
     assert host_reputation.judge_urls(pages.filter("false"), outcomes.filter("false"), []).count() == 0
+
+
+def test_registered_domains_by_public_suffix(spark):
+    wanted = {
+        "a.spam.com.cn": "spam.com.cn", "x.y.co.in": "y.co.in", "shop.com.mx": "shop.com.mx", "com.cn": "com.cn",
+        "a.b.co.uk": "b.co.uk", "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck", "a.b.example.com": "example.com",
+        "a.b.pvt.k12.ma.us": "b.pvt.k12.ma.us", "localhost": "localhost", "": ""}
+    frame = spark.createDataFrame([(host,) for host in wanted], "host string")
+    host = frame["host"]
+    found = frame.select("host", host_reputation.registered_domain(host).alias("domain"),
+                         host_reputation.registered_domain(host, ["example.com"]).alias("own")).collect()
+    assert {r["host"]: r["domain"] for r in found} == wanted
+    assert {r["host"]: r["own"] for r in found}["a.b.example.com"] == "b.example.com"
