@@ -70,7 +70,8 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     Returns these columns with source_size, target (of the source) and copies.
     The same rows and ``seed`` give the same mix.  Only whole documents are
     taken; a second pass fills what the first leaves of a budget with smaller
-    documents, as near as it gets.  Empty documents are part of complete epochs only.
+    documents.  Then each source takes one more document, of any size, if that
+    brings it nearer to its target.  Empty documents are part of complete epochs only.
     """
     by_source = F.asc_nulls_last("source")
     docs, columns = cut_lineage(docs), docs.columns
@@ -90,8 +91,8 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     uniform = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(1 << 53)
     keyed = docs.withColumn("key", -F.log(uniform) / F.col("quality"))
     joined = keyed.join(targets, keyed["source"].eqNullSafe(targets["of"])).drop("of")
-    left = cut_lineage(joined.withColumn("picked", F.lit(0)))
-    left = _fill(_fill(left, by_source, 1.0), by_source, 0.5)
+    left = cut_lineage(joined.withColumn("picked", F.lit(0)).withColumn("row", F.monotonically_increasing_id()))
+    left = _round_up(_fill(_fill(left, by_source, 1.0), by_source, 0.5))
     return left.select(*columns, "source_size", "target",
                        (F.col("epochs") + F.col("picked")).alias("copies"))
 
@@ -119,6 +120,15 @@ def _fill(docs: DataFrame, by_source: Column, inside: float) -> DataFrame:
         "budget", F.col("budget") - F.col("used")).drop("offered", "sum_before", "start", "new", "used")
 
 
+def _round_up(docs: DataFrame) -> DataFrame:
+    """Pick each source's first document in key order that leaves it nearer to its target than before."""
+    nearer = (F.col("picked") == 0) & (F.col("size") > 0) & (F.col("size") < 2 * F.col("budget"))
+    order = F.struct("key", "doc_id", "size", "digest", "row")
+    last = docs.filter(nearer).groupBy("source").agg(F.min(order).getField("row").alias("last")).select("last")
+    joined = docs.join(last, docs["row"] == last["last"], "left")
+    return joined.withColumn("picked", F.col("picked") + F.col("last").isNotNull().cast("int"))
+
+
 def mixed_documents(docs: DataFrame, weights: list[float], most: float = 3.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as ``mix_sources`` takes them, same columns."""
     # Fields of a struct are compared with null equal to null.
