@@ -48,19 +48,21 @@ def suffix_labels(host: Column, suffixes: Iterable[str] | None = None) -> Column
     ``suffixes`` are rules such as ``co.uk``, ``*.ck`` (any label before ``ck``)
     and ``!www.ck`` (an exception from that); by default ``known_suffixes``.
     """
-    by_end, most = defaultdict(list), 1
+    named, any_before, excepted = defaultdict(list), defaultdict(list), defaultdict(list)
     for rule in known_suffixes() if suffixes is None else suffixes:
-        by_end[rule.rpartition(".")[2]].append(rule)
-        most = max(most, rule.count(".") + 1)
-    # One text of rules per last label, so that a host is compared with few of them.
-    listed = "\n".join(f"{end}= {' '.join(rules)} " for end, rules in by_end.items())
-    rules = F.try_element_at(F.str_to_map(F.lit(listed), F.lit("\n"), F.lit("=")), F.substring_index(host, ".", -1))
-
-    def has(mark: str, labels: int) -> Column:
-        return F.contains(rules, F.concat(F.lit(" " + mark), F.substring_index(host, ".", -labels), F.lit(" ")))
-
-    found = [F.when(has("!", n), n - 1) for n in range(most, 1, -1)]
-    found += [F.when(has("", n) | has("*.", n - 1), n) for n in range(most, 1, -1)]
+        kind = {"*": any_before, "!": excepted}.get(rule[:1], named)
+        name = rule.removeprefix("*.").removeprefix("!")
+        kind[name.count(".") + 1].append(name)
+
+    def ends_in(labels: int, names: list[str]) -> Column:
+        # Parsed as one text, since thousands of single literals take long to build.
+        listed = ", ".join("'" + n.replace("\\", "\\\\").replace("'", "\\'") + "'" for n in names)
+        return F.call_function("exists", F.array(F.substring_index(host, ".", -labels)), F.expr(f"x -> x IN ({listed})"))
+
+    found = [F.when(ends_in(n, names), n - 1) for n, names in excepted.items()]
+    fits = [(n, ends_in(n, names)) for n, names in named.items()]
+    fits += [(n + 1, ends_in(n, names)) for n, names in any_before.items()]
+    found += [F.when(fit, n) for n, fit in sorted(fits, key=lambda f: -f[0])]
     return F.coalesce(*found, F.lit(1))
 
 
