@@ -16,6 +16,7 @@ given):
     audit/                     number and hash of each delivered block (batch job)
     bad_frames/                frames that could not be unwrapped (frames job)
     recovery/typed/, switches/ blocks delivered after a halt, and the policy switch
+    resume_plans/batch_id=N/   what a resumed run starts from
     resume/batch_id=N/typed/, commits/   blocks and progress records of a resumed run
     new_types/typed/           blocks delivered once their header type was registered
 
@@ -33,7 +34,15 @@ from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, FEED_BUCKET_COL, block_day, hex_lower, num_text
 from chainfeed.operators.blocks import audit_blocks, decode_blocks, project_blocks, rejected, render_feed
-from chainfeed.operators.policy import HALT, SKIP, apply_error_policy, delivered_flag, first_bad, policy_of
+from chainfeed.operators.policy import (
+    HALT,
+    SKIP,
+    apply_error_policy,
+    delivered_flag,
+    first_bad,
+    policy_of,
+    source_policies,
+)
 from chainfeed.plans.common import (
     commits,
     decode_messages,
@@ -57,7 +66,7 @@ from chainfeed.sinks.feed import (
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
 from chainfeed.sources.landed import filter_block_topic, read_commits, read_messages, table_path
 from chainfeed.spec import BAD_ENVELOPE, BAD_HEADER, UNKNOWN_HEADER_TYPE, HeaderLayout, WireSpec
-from chainfeed.storage import cut_lineage, fresh_dir, keep_for_reuse, path_exists
+from chainfeed.storage import batch_ids, cut_lineage, fresh_dir, keep_for_reuse, path_exists, recorded_once
 
 
 def _out(spark, out_dir, name):
@@ -218,6 +227,15 @@ def free_batch(spark: SparkSession, log: DataFrame, out: str) -> int:
     return max(next_batch(spark, f"{out}/feed"), 0 if committed is None else committed + 1)
 
 
+def _interrupted_resume(spark: SparkSession, out: str) -> int | None:
+    """Batch number of the last resumed run, if that stopped before its commits were written."""
+    begun = [n for n in batch_ids(spark, f"{out}/resume_plans")
+             if path_exists(spark, f"{out}/resume_plans/batch_id={n}/_SUCCESS")]
+    if begun and not path_exists(spark, f"{out}/commits/resume-{max(begun)}/_SUCCESS"):
+        return max(begun)
+    return None
+
+
 def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
     """Continue a stopped feed after each source's last committed seq.
 
@@ -225,30 +243,35 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
     at those messages only.  Appends to ``feed_dir/feed`` (INIT only for sources
     that have none) and records one new commit per source under ``commits/``,
     which a later resume of the same folder continues from.
+
+    Before anything else, the run writes down its batch number, resume points and
+    policies under ``resume_plans/``.  A run that follows an interrupted one takes
+    these up again, so its lines replace those that the first one left.
     """
     out = _out(spark, feed_dir, "feed-resume")
     spec = load_spec(spark, data_dir)
-    # Written down, since this run adds to the log that it reads.
-    log = cut_lineage(progress_log(spark, data_dir, out))
-    resume = small_table(log.groupBy("source_id").agg(
-        F.max("last_seq").alias("resume_seq"), F.max("batch_id").alias("last_batch")))
-    msgs = messages(spark, data_dir).join(resume, "source_id", "left")
-    pending = msgs.where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))) \
-        .select(*messages(spark, data_dir).columns)
-    batch_id = free_batch(spark, log, out)
+    log = progress_log(spark, data_dir, out)
+    batch_id = _interrupted_resume(spark, out)
+    if batch_id is None:
+        batch_id = free_batch(spark, log, out)
+    points = log.groupBy("source_id").agg(F.max("last_seq").alias("resume_seq"), F.max("batch_id").alias("last_batch"))
+    plan = small_table(recorded_once(
+        points.join(source_policies(observers(spark, data_dir)), "source_id", "full_outer"),
+        f"{out}/resume_plans/batch_id={batch_id}"))
+    msgs = messages(spark, data_dir)
+    pending = msgs.join(plan.select("source_id", "resume_seq"), "source_id", "left") \
+        .where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))).select(*msgs.columns)
     decoded = _decoded_with_payload(spark, data_dir, spec, pending)
     try:
         bad = small_table(first_bad(decoded))
-        flagged = apply_error_policy(decoded, policies(spark, data_dir), bad)
+        flagged = apply_error_policy(decoded, plan.select("source_id", "policy"), bad)
         result = _write_typed_and_feed(project_blocks(flagged.where("delivered")),
                                        f"{out}/resume/batch_id={batch_id}/typed", f"{out}/feed", batch_id=batch_id,
                                        sources=pending.select("source_id").distinct())
     finally:
         decoded.unpersist()
-    pols = policies(spark, data_dir)
     progress = pending.groupBy("source_id").agg(F.min("seq").alias("first_seq"), F.max("seq").alias("max_seq"))
-    progress = progress.join(bad.select("source_id", "first_bad_seq"), "source_id", "left") \
-        .join(pols, "source_id", "left").join(resume, "source_id", "left")
+    progress = progress.join(bad.select("source_id", "first_bad_seq"), "source_id", "left").join(plan, "source_id", "left")
     halted = (policy_of() == F.lit(HALT)) & F.col("first_bad_seq").isNotNull()
     new_commits = progress.select(
         "source_id",
@@ -257,7 +280,7 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
         F.when(halted, F.col("first_bad_seq") - 1).otherwise(F.col("max_seq")).alias("last_seq"),
         F.current_timestamp().alias("committed_at"),
     ).where(F.col("last_seq") >= F.col("first_seq"))
-    new_commits.write.mode("append").parquet(f"{out}/commits")
+    new_commits.write.mode("overwrite").parquet(f"{out}/commits/resume-{batch_id}")
     return result
 
 
@@ -271,7 +294,7 @@ def new_header_type_feed(spark: SparkSession, data_dir: str, out_dir: str | None
     blocks behind a stop that the new types lift.  The quarantine is written
     anew with what is still rejected.  ``new_types`` defaults to
     ``ShardHeaderV3``, laid out like ``ShardHeaderV2``.  Returns the appended
-    lines.
+    lines.  Run again in the same folder, it writes the same two batches again.
     """
     out = _out(spark, out_dir, "feed-new-types")
     spec = load_spec(spark, data_dir)
@@ -279,6 +302,8 @@ def new_header_type_feed(spark: SparkSession, data_dir: str, out_dir: str | None
         new_types = [replace(known, header_type="ShardHeaderV3") for known in spec.layouts
                      if known.header_type == "ShardHeaderV2"]
     block_feed_batch(spark, data_dir, out, table="hub_messages", spec=spec)
+    free = spark.createDataFrame([(next_batch(spark, f"{out}/feed"),)], "batch_id bigint")
+    batch_id = recorded_once(free, f"{out}/new_types/batch").first()["batch_id"]
     larger = spec.with_layouts([*spec.layouts, *new_types])
     decoded = _decoded_with_payload(spark, data_dir, larger,
                                     read_messages(spark, table_path(data_dir, "hub_messages")))
@@ -292,7 +317,7 @@ def new_header_type_feed(spark: SparkSession, data_dir: str, out_dir: str | None
         had = ~lacked & delivered_flag(first_bad_seq="old_stop")
         rejected(decoded).write.mode("overwrite").parquet(f"{out}/rejects")
         return _write_typed_and_feed(project_blocks(flagged.where(F.col("delivered") & ~had)),
-                                     f"{out}/new_types/typed", f"{out}/feed", batch_id=next_batch(spark, f"{out}/feed"))
+                                     f"{out}/new_types/typed", f"{out}/feed", batch_id=batch_id)
     finally:
         decoded.unpersist()
 

@@ -11,6 +11,8 @@ scanned once.  A frame that cannot be read keeps its row with
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -18,8 +20,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 from chainfeed.operators.wire import ENVELOPE_FIELDS, envelope_batches
 from chainfeed.spec import BAD_ENVELOPE, FRAME_FORMATS, WireSpec
 
-_JSON_SCHEMA = ("frames array<struct<payload: string, topic: string, version: bigint>>, "
-                "complete boolean, _corrupt string")
+_JSON_SCHEMA = "frames array<struct<payload: string, topic: string, version: bigint>>, _corrupt string"
 
 
 class UnknownFrameFormat(ValueError):
@@ -39,16 +40,20 @@ def check_formats(observers: DataFrame, max_rows: int = 1_000_000) -> None:
 def _json_columns():
     """The parsed frame, whether it is unreadable, and its payload.
 
-    The frame is parsed as the only element of a list, with a mark behind it:
-    Spark ignores what follows a complete value, so text after the object, or
-    a second object, would otherwise pass.
+    Spark ignores what follows a complete value, so text after the object, or a
+    second object, would pass.  The frame is therefore parsed as the only element
+    of a list in an object that ends with a mark.  The mark's name is drawn anew
+    for each plan: no frame can close the list early and write the mark itself.
     """
     frame = F.col("frame").cast("string")
-    text = F.regexp_replace(frame, r"^\s+|\s+$", "")
+    text = F.regexp_replace(frame, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    mark = uuid.uuid4().hex
+    wrapped = F.concat(F.lit('{"frames":['), text, F.lit(f'],"{mark}":true}}'))
     parsed = F.from_json(
-        F.concat(F.lit('{"frames":['), text, F.lit('],"complete":true}')), _JSON_SCHEMA,
+        wrapped, _JSON_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
-         "maxStringLen": str(2**31 - 1)})
+         "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)})
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("frames"), F.lit(mark))
     encoded = F.col("_j.frames")[0]["payload"]
     strict = (F.length(encoded) % 4 == 0) & encoded.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z")
     payload = F.when(strict, F.try_to_binary(encoded, F.lit("base64")))
@@ -59,7 +64,7 @@ def _json_columns():
         | ~text.endswith("}")
         | F.col("_j").isNull()
         | F.col("_j._corrupt").isNotNull()
-        | ~F.coalesce(F.col("_j.complete"), F.lit(False))
+        | ~F.coalesce(whole, F.lit(False))
         | (F.size("_j.frames") != 1)
         | (encoded.isNotNull() & payload.isNull())
     )

@@ -41,6 +41,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Numbers N of the folders ``batch_id=N`` under ``path``, from one directory listing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return [int(n[len("batch_id="):]) for n in names if n.startswith("batch_id=") and n[len("batch_id="):].isdigit()]
+
+
+def recorded_once(df, path: str):
+    """``df`` as the first attempt at a piece of work wrote it to ``path``.
+
+    A repeated attempt thus decides as the first one did, and its outputs
+    replace all that the first one left, even if settings changed since.
+    """
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     checkpoint_root(spark)
 

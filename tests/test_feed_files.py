@@ -6,6 +6,7 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chainfeed.plans import feed, streams
 from chainfeed.plans.common import load_spec
@@ -43,9 +44,15 @@ def test_malformed_json_frames_are_refused(spark):
         GOOD.replace(b'"', b"'"),
         GOOD.replace(b"aGk=", b"aGk"),
         GOOD.replace(b"aGk=", b"aG k="),
+        b'{"topic":"a"}],"frames":[{"topic":"other"}',
+        b'{"topic":"a"}],"complete":true,"more":[{"topic":"other"}',
+        b'{"topic":"a"}]} {"frames":[{"topic":"other"}',
+        b'{"x":NaN,"topic":"t"}',
+        b'{"x":-Infinity,"topic":"t"}',
+        b'{"topic":"t",}',
         b" \n" + GOOD + b"\t",
     ])
-    assert [r["error"] for r in rows] == [None, *["bad_envelope"] * 8, None]
+    assert [r["error"] for r in rows] == [None, *["bad_envelope"] * 14, None]
     assert bytes(rows[0]["payload"]) == b"hi" and rows[-1]["version"] == 3
 
 
@@ -139,6 +146,60 @@ def test_a_second_resume_delivers_nothing_again(spark, small, scratch_dir):
     assert len(_written(spark, scratch_dir)) == first
 
 
+@pytest.fixture()
+def stop_after(monkeypatch):
+    """Run a job and stop it once it has written a given number of tables."""
+    real = {name: getattr(DataFrameWriter, name) for name in ("parquet", "text")}
+
+    def run(job, writes):
+        done = []
+
+        def counted(name):
+            def write(self, *args, **kwargs):
+                if len(done) == writes:
+                    raise OSError("stopped")
+                real[name](self, *args, **kwargs)
+                done.append(name)
+            return write
+
+        for name in real:
+            monkeypatch.setattr(DataFrameWriter, name, counted(name))
+        try:
+            job()
+        except OSError:
+            return True
+        finally:
+            for name, method in real.items():
+                monkeypatch.setattr(DataFrameWriter, name, method)
+        return False
+
+    return run
+
+
+def _stopped_everywhere(spark, stop_after, job, scratch_dir, start=0):
+    """Stop ``job`` after each of its writes and run it again: the feed is that of one whole run."""
+    job(scratch_dir + "/whole")
+    want, writes = _written(spark, scratch_dir + "/whole"), start
+    while True:
+        out = f"{scratch_dir}/stopped-{writes}"
+        stopped = stop_after(lambda: job(out), writes)
+        job(out)
+        assert _written(spark, out) == want
+        if not stopped:
+            return writes
+        writes += 1
+
+
+def test_a_resume_that_was_stopped_anywhere_repeats_no_line(spark, small, scratch_dir, stop_after):
+    assert _stopped_everywhere(spark, stop_after, lambda out: feed.block_feed_resume(spark, small, out), scratch_dir) == 5
+
+
+def test_registering_a_type_again_repeats_no_line(spark, small, scratch_dir, stop_after):
+    # Only the last tables hold lines of the new type.
+    _stopped_everywhere(spark, stop_after, lambda out: feed.new_header_type_feed(spark, small, out), scratch_dir, start=9)
+    assert spark.read.parquet(scratch_dir + "/whole/new_types/typed").count() > 0
+
+
 def test_a_changed_byte_in_a_feed_file_is_reported(spark, small, scratch_dir):
     meant = feed.block_feed_skip(spark, small, scratch_dir)
     spec = load_spec(spark, small)
