@@ -21,12 +21,15 @@ from chainfeed.llm import (
     simhash,
     token_counts,
     token_files,
+    toxicity,
+    vector_codes,
     winnowing,
 )
 from chainfeed.sources.landed import table_path
 from chainfeed.storage import fresh_dir
 
 GOOD = 0.3
+TOXIC = 0.5
 END_OF_TEXT = 2
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -133,3 +136,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"),
                          quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    grammar = toxicity.learn_toxicity(docs, table(spark, data_dir, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score("text", grammar).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
