@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import once_per_worker, text_udf
+from chainfeed.llm.characters import Differences, WordSplitter, library_differences
 
 SHORT_WORD = 48
 CACHED_WORDS = 400_000
@@ -178,10 +179,10 @@ class TextEncoder:
     """
 
     RUN = regex.compile(r" (?:\s|\Z)")
-    WORDS = regex.compile(BYTE_LEVEL_WORDS)
 
-    def __init__(self, encode_words, special: dict[str, int], cached: int = CACHED_WORDS):
+    def __init__(self, encode_words, special: dict[str, int], differences: Differences, cached: int = CACHED_WORDS):
         self.encode_words, self.cached = encode_words, cached
+        self.words = WordSplitter(BYTE_LEVEL_WORDS, differences)
         self.special = {s: np.array([i], np.uint32).tobytes() for s, i in special.items()}
         self.split_special = regex.compile(
             "(" + "|".join(map(regex.escape, special)) + ")") if special else None
@@ -200,7 +201,7 @@ class TextEncoder:
         if not text:
             return []
         if self.RUN.search(text):
-            return self.WORDS.findall(text)
+            return self.words.split(text)
         first, *rest = text.split(" ")
         return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
@@ -209,10 +210,10 @@ class TextEncoder:
         seen, split, words = self.seen, {}, set()
         for piece in pieces:
             # A blank and letters are one word; anything else is split by the pattern.
-            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
+            if (piece.isalpha() or piece[0] == " " and piece[1:].isalpha()) and self.words.usual(piece):
                 words.add(piece)
             else:
-                split[piece] = found = self.WORDS.findall(piece)
+                split[piece] = found = self.words.split(piece)
                 words.update(found)
         self.add([word for word in words if word not in seen])
         for piece, found in split.items():
@@ -248,12 +249,12 @@ def id_lists(ids: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
-def merge_encoder(definition: str) -> tuple[MergeTable, TextEncoder]:
+def merge_encoder(definition: str, differences: Differences) -> tuple[MergeTable, TextEncoder]:
     """This worker's merge table and the text encoder that uses it."""
 
     def make():
         table = MergeTable(definition)
-        return table, TextEncoder(lambda words: table.encode([w.encode() for w in words]), table.special)
+        return table, TextEncoder(lambda words: table.encode([w.encode() for w in words]), table.special, differences)
 
     return once_per_worker(("merge", definition), make)
 
@@ -264,10 +265,10 @@ def encode_texts(text: Column | str, tokenizer_path: str) -> Column:
     Strings of special tokens inside a text become their ids, as the
     ``tokenizers`` library does by default; none are added.
     """
-    definition = read_definition(tokenizer_path)
+    definition, differences = read_definition(tokenizer_path), library_differences()
 
     def prepare():
-        _, encoder = merge_encoder(definition)
+        _, encoder = merge_encoder(definition, differences)
         return lambda texts: id_lists(encoder.encode(texts))
 
     return text_udf("array<int>", prepare)(text)
@@ -294,10 +295,10 @@ def token_round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Both ways run in one pass, so that the ids do not travel to a second worker.
     """
-    definition = read_definition(tokenizer_path)
+    definition, differences = read_definition(tokenizer_path), library_differences()
 
     def prepare():
-        table, encoder = merge_encoder(definition)
+        table, encoder = merge_encoder(definition, differences)
 
         def work(texts):
             ids = encoder.encode(texts)

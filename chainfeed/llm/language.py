@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import text_udf
+from chainfeed.llm.sampling import smallest_hashes
 
 UNKNOWN = "und"
 STRETCH = 64
@@ -150,11 +151,11 @@ def learn_languages(docs: DataFrame, most: int = TRAIN_DOCS) -> ByteTagger:
     smallest hash of their id are used, so the same rows give the same network.
     Without any, the network calls every text ``und``.
     """
-    place = F.xxhash64("doc_id")
     spare = F.greatest(F.char_length("text") - STRETCH, F.lit(0)) + 1
     start = (F.lit(1) + F.pmod(F.xxhash64(F.lit(1), "doc_id"), spare)).cast("int")
-    rows = docs.filter("lang is not null and text rlike '\\\\p{L}'").select(
-        place.alias("place"), F.substring("text", start, F.lit(STRETCH)).alias("stretch"), "lang"
+    known = docs.filter("lang is not null and text rlike '\\\\p{L}'")
+    rows = smallest_hashes(known, ["doc_id"], most).select(
+        F.xxhash64("doc_id").alias("place"), F.substring("text", start, F.lit(STRETCH)).alias("stretch"), "lang"
     ).orderBy("place", "stretch").limit(most).collect()
     if not rows:
         return train_tagger([""], [UNKNOWN], steps=0)

@@ -67,14 +67,15 @@ def mix_sources(docs: DataFrame, weights: list[float], most: float = 3.0, seed:
     ``docs`` has doc_id, source, size (words) and quality (weight above 0), and
     may have digest, which tells documents apart that share a doc_id or lack one.
     Sources in code point order, null last, weigh ``weights``, repeating.
-    Returns these columns with source_size, target (of the source) and copies.
+    Returns these columns, without any others, with source_size, target (of the source) and copies.
     The same rows and ``seed`` give the same mix.  Only whole documents are
     taken; a second pass fills what the first leaves of a budget with smaller
     documents.  Then each source takes one more document, of any size, if that
     brings it nearer to its target.  Empty documents are part of complete epochs only.
     """
     by_source = F.asc_nulls_last("source")
-    docs, columns = cut_lineage(docs), docs.columns
+    columns = [c for c in ("doc_id", "source", "digest", "size", "quality") if c in docs.columns]
+    docs = cut_lineage(docs.select(columns))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     placed = running_totals(sizes, [by_source], F.lit(1), "place")
     pattern = F.array(*[F.lit(float(w)) for w in weights])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import text_udf
 from chainfeed.llm.language import adam
+from chainfeed.llm.sampling import labelled_texts
 
 WORD_FEATURES = 1 << 15
 FACTORS = 4
@@ -94,14 +95,18 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.raw(n, rows, columns, values)[0], -30, 30)))
 
 
-def fit_machine(texts: list[str], labels: list[int], steps: int = 150, shrink: float = 1e-4,
-                seed: int = 7) -> FactorisationMachine:
-    """Fit by gradient descent on the logistic loss, over all given texts at each step."""
-    rows, columns, values = features(texts, WordIds())
-    size, n = WORD_FEATURES + STATISTICS, len(texts)
+def fit_machine(found: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps: int = 150,
+                shrink: float = 1e-4, seed: int = 7) -> FactorisationMachine:
+    """Fit by gradient descent on the logistic loss, over all documents at each step.
+
+    ``found`` has the feature numbers and values of each document.
+    """
+    rows = np.repeat(np.arange(len(found)), [len(columns) for columns, _ in found])
+    columns, values = (np.concatenate(part) for part in zip(*found))
+    size, n = WORD_FEATURES + STATISTICS, len(found)
     draw = np.random.default_rng(seed)
     model = FactorisationMachine(np.zeros(1), np.zeros(size), draw.normal(0, 0.05, (size, FACTORS)))
-    wanted = np.array(labels, float)
+    wanted = labels.astype(float)
 
     def slopes(_):
         raw, sums = model.raw(n, rows, columns, values)
@@ -121,20 +126,35 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCS) ->
     """Fit on up to ``most`` documents of ``docs`` (doc_id, text) that ``labels`` marks.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; null is no label).  The
-    labels with the smallest hash of their doc_id are used.  Without any
+    labels with the smallest hash of their doc_id are used.  Features are computed
+    in tasks, one text for each label, and only they are collected.  Without any
     labelled document, the model scores every text 0.5.
     """
-    chosen = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(
-        F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    # At most `most` rows, so the labels can be sent to every task.
-    texts = docs.select("doc_id", "text")
-    rows = texts.join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), "quality").collect()
-    if not rows:
+    texts = labelled_texts(docs, labels, "quality", most)
+    rows = texts.select("doc_id", _features("text").alias("found"), "quality").orderBy("doc_id").toArrow()
+    if not rows.num_rows:
         size = WORD_FEATURES + STATISTICS
         return FactorisationMachine(np.zeros(1), np.zeros(size), np.zeros((size, FACTORS)))
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit_machine([r["text"] for r in rows], [r["quality"] for r in rows])
+    found = [(np.array(r["columns"], np.int64), np.array(r["values"], np.float32)) for r in rows["found"].to_pylist()]
+    return fit_machine(found, rows["quality"].to_numpy())
+
+
+def _features(text: Column | str) -> Column:
+    """Feature numbers (``columns``) and ``values`` of a text column."""
+
+    def prepare():
+        ids = WordIds()
+
+        def work(texts):
+            rows, columns, values = features(texts, ids)
+            ends = pa.array(np.searchsorted(rows, np.arange(len(texts) + 1)), pa.int32())
+            return pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(ends, pa.array(columns, pa.int32())),
+                 pa.ListArray.from_arrays(ends, pa.array(values, pa.float32()))], ["columns", "values"])
+
+        return work
+
+    return text_udf("struct<columns: array<int>, values: array<float>>", prepare)(text)
 
 
 def quality_score(text: Column | str, model: FactorisationMachine) -> Column:

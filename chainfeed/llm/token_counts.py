@@ -19,16 +19,12 @@ from pyspark.sql import functions as F
 
 from chainfeed.llm.arrow import once_per_worker, text_udf
 from chainfeed.llm.bpe import MergeTable, forget_latest, read_definition
+from chainfeed.llm.characters import Differences, WordSplitter, library_differences
 
 # Words whose counts a worker keeps.
 COUNTED_WORDS = 800_000
 
 
-def lower_case(text: str) -> str:
-    """Lower case letter by letter: a final capital sigma is not treated apart."""
-    return text.replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
-
-
 def whole_tokens(definition: str) -> list[str]:
     """Vocabulary strings that the merge rules turn into exactly one token."""
     table = MergeTable(definition)
@@ -48,10 +44,12 @@ def whole_tokens(definition: str) -> list[str]:
 class TokenCounter:
     """Counts tokens of whole texts for a word-level BPE file (lower case, no white space)."""
 
-    def __init__(self, definition: str, single: list[str], cached: int = COUNTED_WORDS):
+    def __init__(self, definition: str, single: list[str], differences: Differences,
+                 cached: int = COUNTED_WORDS):
         self.table, self.cached = MergeTable(definition), cached
         spec = json.loads(definition)
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.words = WordSplitter(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], differences)
+        self.lowered = differences.lowered
         self.special = regex.compile("|".join(map(regex.escape, self.table.special)))
         self.marks = list(self.table.special)
         self.single = frozenset(single)
@@ -59,7 +57,7 @@ class TokenCounter:
 
     def learn(self, stretches: list[str]) -> None:
         """Add the counts of stretches of text that hold no plain space."""
-        split = [self.words.findall(lower_case(unicodedata.normalize("NFC", s))) for s in stretches]
+        split = [self.words.split(self.lowered(unicodedata.normalize("NFC", s))) for s in stretches]
         rest = list({w for words in split for w in words if w not in self.single})
         order, sizes, _ = self.table.encode([w.encode() for w in rest])
         merged = {rest[i]: size for i, size in zip(order, sizes.tolist())}
@@ -84,11 +82,11 @@ class TokenCounter:
 
 def count_tokens(text: Column | str, tokenizer_path: str) -> Column:
     """Number of tokens of a text column; null counts as an empty text (no tokens)."""
-    definition = read_definition(tokenizer_path)
+    definition, differences = read_definition(tokenizer_path), library_differences()
     single = whole_tokens(definition)
 
     def prepare():
-        counter = once_per_worker(("count", definition), lambda: TokenCounter(definition, single))
+        counter = once_per_worker(("count", definition), lambda: TokenCounter(definition, single, differences))
         return lambda texts: pa.array(counter.count(texts), pa.int64())
 
     return text_udf("bigint", prepare)(text)

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 from chainfeed.llm import simple8b
 from chainfeed.llm.arrow import once_per_worker, text_slices
 from chainfeed.llm.bpe import TextEncoder, byte_letters, read_definition
+from chainfeed.llm.characters import Differences, library_differences
 from chainfeed.llm.ordering import running_totals
 
 # Pieces that the library gets as one line, and lines at a time.
@@ -50,7 +51,7 @@ class LibraryEncoder(TextEncoder):
     joined to lines, and a token that begins with a blank begins a piece.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, differences: Differences):
         # A task has one core; threads of the library's own would take those of its neighbours.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
@@ -60,7 +61,7 @@ class LibraryEncoder(TextEncoder):
         blank = byte_letters()[ord(" ")]
         self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank)
                                 for i in range(self.tokenizer.get_vocab_size())])
-        super().__init__(self.encode_pieces, special, LIBRARY_WORDS)
+        super().__init__(self.encode_pieces, special, differences, LIBRARY_WORDS)
 
     def learn(self, pieces: Iterable[str]) -> None:
         self.add(list(pieces))
@@ -94,11 +95,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
     Documents with a null doc_id come first; rows that share a doc_id follow
     each other in the order of their texts.
     """
-    definition = read_definition(tokenizer_path)
+    definition, differences = read_definition(tokenizer_path), library_differences()
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_worker(("library", definition), lambda: LibraryEncoder(definition))
+        encoder = once_per_worker(("library", definition), lambda: LibraryEncoder(definition, differences))
         part, number = TaskContext.get().partitionId(), 0
         for rows in batches:
             at = 0

@@ -14,6 +14,9 @@ Everything here is built-in array functions.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +34,9 @@ POSITIONS = (1 << 32) - 1
 # Neighbouring documents are dealt out in slots of about this many; their number
 # is bounded, so the table of slots can be sent to every task.
 SLOT_DOCS = 1000
-MAX_SLOTS = 500_000
+MAX_SLOTS = 65_536
+# Sampled doc_ids from which the bounds of a slot follow.
+SLOT_SAMPLE = 64
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = GRAM,
@@ -84,38 +89,64 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
+def slot_number(ids: list[int | None], slots: int, tie: Column) -> Column:
+    """Slot of a row by its ``doc_id``: numbers rise with the id, null comes lowest.
+
+    ``ids`` is a sample of the doc_ids, so each slot gets about as many rows,
+    however the ids are spread.  An id that is frequent enough for several slots is
+    dealt to them by ``tie``, a hash whose smallest values get the highest slot.
+    """
+    known = sorted(i for i in ids if i is not None)
+    edges = [known[i * len(known) // slots] for i in range(1, slots)] if known else []
+    # Looked up in two steps: among every side-th edge, then among those that follow it.
+    side = max(1, int(len(edges) ** 0.5))
+    groups = [edges[i:i + side] for i in range(0, len(edges), side)]
+
+    def numbers(values, kind: str) -> Column:
+        # Written as text, which is read once for the plan: a literal for each number would take long.
+        return F.from_json(F.lit(json.dumps(values)), kind)
+
+    def below(test: Callable[[Column], Column]) -> Column:
+        first = F.size(F.filter(numbers([g[0] for g in groups], "array<bigint>"), test))
+        rest = F.filter(F.get(numbers(groups, "array<array<bigint>>"), first - 1), test)
+        return F.when(first == 0, 0).otherwise((first - 1) * side + F.size(rest))
+
+    # From 0 (the largest hash) to 1 (the smallest).
+    place = (F.lit(float(1 << 63)) - tie.cast("double")) / float(1 << 64)
+    low, high = below(lambda e: e < F.col("doc_id")), below(lambda e: e <= F.col("doc_id"))
+    among = F.least(low + F.floor(place * (high - low + 1)), high) if edges else F.lit(0)
+    without = -(-slots * (len(ids) - len(known)) // max(len(ids), 1)) or 1
+    lowest = F.least(F.floor(place * without), F.lit(without - 1)) - without
+    return F.when(F.col("doc_id").isNull(), lowest).otherwise(among).cast("int")
+
+
 def with_slots(docs: DataFrame, slot_docs: int = SLOT_DOCS) -> DataFrame:
-    """Rows of ``docs`` dealt to slots of neighbouring doc_ids, each followed by its next row.
+    """Rows of ``docs`` (doc_id, text) dealt to slots of neighbouring doc_ids, each followed by its next row.
 
-    ``slot`` numbers rise with doc_id.  The first document of a slot, in
-    descending order, is repeated as a guest (``guest`` = 1) in the slot before,
-    and that of the first slot in the last.
+    ``slot`` numbers rise with doc_id, and ``tie`` orders rows that share one.  The
+    first document of a slot, in descending order, is repeated as a guest
+    (``guest`` = 1) in the slot before, and that of the first slot in the last.
     """
-    cuts = [i / 32 for i in range(33)]
-    seen = docs.agg(F.count("*").alias("n"), F.percentile_approx("doc_id", cuts, 10_000).alias("cuts")).first()
-    edges = sorted(set(seen["cuts"] or [0]))
-    per_edge = max(1, min(seen["n"] // slot_docs, MAX_SLOTS) // len(edges))
-    # Between two quantiles slots are equally wide.  Null doc_ids come last.
-    slot = F.lit(0)
-    for i, (low, high) in enumerate(zip(edges, edges[1:])):
-        inside = F.floor((F.col("doc_id").cast("double") - float(low)) / float(high - low) * per_edge)
-        slot = F.when(F.col("doc_id") >= low, i * per_edge + F.greatest(
-            F.least(inside, F.lit(per_edge - 1)), F.lit(0))).otherwise(slot)
-    slot = F.when(F.col("doc_id").isNull(), -1).otherwise(slot).cast("int")
-    placed = docs.withColumn("slot", slot)
+    total = docs.count()
+    slots = max(1, min(total // slot_docs, MAX_SLOTS))
+    share = min(1.0, SLOT_SAMPLE * slots / max(total, 1))
+    ids = docs.select("doc_id")
+    ids = [r[0] for r in (ids if share == 1 else ids.sample(share, seed=1)).collect()]
+    placed = docs.withColumn("tie", F.xxhash64("text"))
+    placed = placed.withColumn("slot", slot_number(ids, slots, F.col("tie")))
     # At most MAX_SLOTS rows, ordered in one task and sent to all.
     order = Window.orderBy(F.desc("slot"))
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = placed.groupBy("slot").agg(F.max("doc_id").alias("head_id")).select(
-        "slot", "head_id",
-        F.coalesce(F.lag("slot").over(order), F.last("slot").over(everything)).alias("before"))
+    # The largest doc_id and the smallest hash with it (~x falls as x rises).
+    rank = F.struct("doc_id", F.bitwise_not("tie").alias("tie"))
+    heads = placed.groupBy("slot").agg(F.max(rank).alias("head")).select(
+        "slot", "head", F.coalesce(F.lag("slot").over(order), F.last("slot").over(everything)).alias("before"))
     joined = placed.join(F.broadcast(heads), "slot")
     own = F.struct(F.col("slot").alias("slot"), F.lit(0).alias("guest"))
     guest = F.struct(F.col("before").alias("slot"), F.lit(1).alias("guest"))
-    is_head = F.col("doc_id").eqNullSafe(F.col("head_id"))
     return joined.withColumn("__in", F.explode(
-        F.when(is_head, F.array(own, guest)).otherwise(F.array(own)))).drop(
-        "slot", "head_id", "before").select("*", "__in.*").drop("__in")
+        F.when(rank.eqNullSafe(F.col("head")), F.array(own, guest)).otherwise(F.array(own)))).drop(
+        "slot", "head", "before").select("*", "__in.*").drop("__in")
 
 
 def spliced_fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
@@ -131,7 +162,7 @@ def spliced_fingerprints(docs: DataFrame, gram: int = GRAM, window: int = WINDOW
     rows = with_slots(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     marked = with_fingerprint(rows.repartition("slot"), "text", "fingerprint", gram, window)
     order = Window.partitionBy("slot").orderBy(
-        "guest", F.desc_nulls_last("doc_id"), F.xxhash64("text"))
+        "guest", F.desc_nulls_last("doc_id"), "tie")
     paired = marked.select("doc_id", "text", "fingerprint", "guest",
                            F.lead("text").over(order).alias("next_text"),
                            F.lead("fingerprint").over(order).alias("next_fingerprint"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from chainfeed.llm import bpe, host_reputation, language, simple8b, token_counts, token_files
+from chainfeed.llm import bpe, characters, host_reputation, language, simple8b, token_counts, token_files
 
 # Made-up texts with what splits or merges unusually: runs of white space, special
 # strings, composed and rare letters, and words too long for the short-word merge.
@@ -46,6 +46,24 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(docs, library_ids):
     assert {r["doc_id"]: r["decoded"] for r in apart} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_new_letters_and_digits_split_as_in_the_library():
+    """Every character that only one side knows, between letters, marks, digits and white space."""
+    known = characters.library_differences()
+    odd = [chr(c) for c in range(0x110000) if characters.regex.match(known.marks, chr(c))] + list(known.lower)
+    assert len(odd) > 1000
+    texts = ["".join(f"a{c}b {c}{c}1{c}.{c}  {c}" for c in odd[i::400]) for i in range(400)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        library, definition = Tokenizer.from_file(vocabulary(name)), bpe.read_definition(vocabulary(name))
+        want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+        if name.startswith("byte"):
+            _, encoder = bpe.merge_encoder(definition, known)
+            files = token_files.LibraryEncoder(definition, known)
+            assert [x.tolist() for x in encoder.encode(texts)] == [x.tolist() for x in files.encode(texts)] == want
+        else:
+            counter = token_counts.TokenCounter(definition, token_counts.whole_tokens(definition), known)
+            assert counter.count(texts).tolist() == list(map(len, want))
+
+
 def test_short_and_long_words_merge_alike():
     table = bpe.MergeTable(bpe.read_definition(vocabulary("byte_bpe_50k.json")))
     words = [b"tokenization", b"aaaaaaaaaaaaaaaaaaaaa", "größenordnung".encode(), b"x", b" the"]
@@ -138,6 +156,43 @@ def test_languages_of_held_out_texts(spark, docs):
     assert len(odd) == len(TEXTS) and all(0 <= r["f"]["score"] <= 1 for r in odd)
 
 
+def test_pooled_probabilities_are_means_over_all_bytes():
+    draw = np.random.default_rng(8)
+    tagger = language.ByteTagger(
+        ["a", "b", "c"], *[draw.normal(size=s).astype(np.float32) for s in ((2, 24, 256), (2, 24, 8), (3, 17))])
+    texts = ["", "x", "é" * 40, "plain text of more than one stretch " * 9, "y" * 64]
+    found = language.pooled(tagger, texts)
+    for text, row in zip(texts, found):
+        data, total = text.encode(), np.zeros(3)
+        for at in range(0, len(data), language.STRETCH):
+            part = data[at:at + language.STRETCH]
+            codes = np.frombuffer(part.ljust(language.STRETCH, b"\0"), np.uint8)[:, None]
+            total += tagger.probabilities(codes)[0][:, :len(part)].sum(axis=1)
+        assert row == pytest.approx(total / max(len(data), 1), abs=1e-5)
+
+
+def test_bad_rates_shrink_from_host_to_domain_to_suffix(spark):
+    """Made-up outcomes; the rates follow from the formulas of a beta-binomial prior at each level."""
+    counts = {"a.one.org": (30, 25), "b.one.org": (2, 0), "x.two.org": (50, 1), "y.com": (10, 9), "n.com": (0, 0)}
+    outcomes = spark.createDataFrame(
+        [(h, i < k) for h, (n, k) in counts.items() for i in range(n)] + [("n.com", None)], "host string, bad boolean")
+    found = {r["host"]: r for r in host_reputation.host_reputation(outcomes, strength=20.0, z=2.0).collect()}
+
+    def total(end, of):
+        return sum(c[of] for h, c in counts.items() if h.endswith(end))
+
+    def shrunk(n, k, prior):
+        return (k + 20 * prior) / (n + 20)
+
+    overall = (total("", 1) + 1) / (total("", 0) + 2)
+    for host, (n, k) in counts.items():
+        domain, suffix = ".".join(host.split(".")[-2:]), "." + host.split(".")[-1]
+        prior = shrunk(total(domain, 0), total(domain, 1), shrunk(total(suffix, 0), total(suffix, 1), overall))
+        mean = shrunk(n, k, prior)
+        low = max(mean - 2 * (mean * (1 - mean) / (n + 21)) ** 0.5, 0)
+        assert (found[host]["bad_rate"], found[host]["bad_rate_low"]) == (pytest.approx(mean), pytest.approx(low))
+
+
 RULES = [("com/", "allow"), ("shop.com/en/", "block"), ("www.shop.com/en/", "allow")]
 
 
