@@ -8,6 +8,8 @@ the Parquet scan before the decoder.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,31 @@ from chainfeed.sources.landed import (
 from chainfeed.storage import cut_lineage
 from chainfeed.spec import WireSpec
 
+
+@dataclass(frozen=True)
+class FeedInput:
+    """What a continued feed reads from a data folder.
+
+    ``earlier_log`` is the progress log of the feed before it, if there was one.
+    ``spec`` and ``policies`` (source_id, policy) replace the folder's registry and
+    the policies of its observers.
+    """
+
+    table: str = "node_messages"
+    earlier_log: str | None = "feed_commits"
+    spec: WireSpec | None = None
+    policies: DataFrame | None = None
+
+    def messages(self, spark: SparkSession, data_dir: str, streaming: bool = False, **options) -> DataFrame:
+        return read_messages(spark, table_path(data_dir, self.table), streaming, **options)
+
+    def current_spec(self, spark: SparkSession, data_dir: str) -> WireSpec:
+        return self.spec or load_spec(spark, data_dir)
+
+    def current_policies(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return source_policies(observers(spark, data_dir)) if self.policies is None else self.policies
+
+
 # Largest per-source or per-stream table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
 

@@ -17,7 +17,8 @@ given):
     bad_frames/                frames that could not be unwrapped (frames job)
     recovery/typed/, switches/ blocks delivered after a halt, and the policy switch
     resume_plans/batch_id=N/   what a resumed run starts from
-    resume/batch_id=N/typed/, commits/   blocks and progress records of a resumed run
+    resume/batch_id=N/typed/, rejects/   blocks and rejected messages of a resumed run
+    commits/                   progress records
     new_types/typed/           blocks delivered once their header type was registered
 
 Per-source state (policy, first bad seq, resume point) has one row per source
@@ -41,10 +42,9 @@ from chainfeed.operators.policy import (
     delivered_flag,
     first_bad,
     policy_of,
-    source_policies,
 )
 from chainfeed.plans.common import (
-    commits,
+    FeedInput,
     decode_messages,
     frames,
     load_spec,
@@ -64,7 +64,7 @@ from chainfeed.sinks.feed import (
     write_merged_feed,
 )
 from chainfeed.sources.envelopes import check_formats, decode_envelopes
-from chainfeed.sources.landed import filter_block_topic, read_commits, read_messages, table_path
+from chainfeed.sources.landed import COMMITS_SCHEMA, filter_block_topic, read_commits, read_messages, table_path
 from chainfeed.spec import BAD_ENVELOPE, BAD_HEADER, UNKNOWN_HEADER_TYPE, HeaderLayout, WireSpec
 from chainfeed.storage import batch_ids, cut_lineage, fresh_dir, keep_for_reuse, path_exists, recorded_once
 
@@ -213,11 +213,14 @@ def halted_recovery_feed(spark: SparkSession, data_dir: str, feed_dir: str | Non
         decoded.unpersist()
 
 
-def progress_log(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def progress_log(spark: SparkSession, data_dir: str, out: str, earlier_log: str | None = "feed_commits") -> DataFrame:
     """Commits of the stopped feed in ``data_dir`` and of the runs that continued it in ``out``."""
-    log = commits(spark, data_dir)
+    logs = [table_path(data_dir, earlier_log)] if earlier_log else []
     if path_exists(spark, f"{out}/commits"):
-        log = log.unionByName(read_commits(spark, f"{out}/commits"))
+        logs.append(f"{out}/commits")
+    log = spark.createDataFrame([], COMMITS_SCHEMA)
+    for path in logs:
+        log = log.unionByName(read_commits(spark, path))
     return log
 
 
@@ -227,7 +230,7 @@ def free_batch(spark: SparkSession, log: DataFrame, out: str) -> int:
     return max(next_batch(spark, f"{out}/feed"), 0 if committed is None else committed + 1)
 
 
-def _interrupted_resume(spark: SparkSession, out: str) -> int | None:
+def interrupted_resume(spark: SparkSession, out: str) -> int | None:
     """Batch number of the last resumed run, if that stopped before its commits were written."""
     begun = [n for n in batch_ids(spark, f"{out}/resume_plans")
              if path_exists(spark, f"{out}/resume_plans/batch_id={n}/_SUCCESS")]
@@ -236,35 +239,38 @@ def _interrupted_resume(spark: SparkSession, out: str) -> int | None:
     return None
 
 
-def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None) -> DataFrame:
+def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None = None,
+                      source: FeedInput = FeedInput()) -> DataFrame:
     """Continue a stopped feed after each source's last committed seq.
 
     Only messages above the resume point are processed; the halt policy looks
     at those messages only.  Appends to ``feed_dir/feed`` (INIT only for sources
-    that have none) and records one new commit per source under ``commits/``,
-    which a later resume of the same folder continues from.
+    that have none), quarantines what was rejected, and records one new commit per
+    source under ``commits/``, which a later resume of the same folder continues from.
 
     Before anything else, the run writes down its batch number, resume points and
     policies under ``resume_plans/``.  A run that follows an interrupted one takes
     these up again, so its lines replace those that the first one left.
     """
     out = _out(spark, feed_dir, "feed-resume")
-    spec = load_spec(spark, data_dir)
-    log = progress_log(spark, data_dir, out)
-    batch_id = _interrupted_resume(spark, out)
+    spec = source.current_spec(spark, data_dir)
+    log = progress_log(spark, data_dir, out, source.earlier_log)
+    batch_id = interrupted_resume(spark, out)
     if batch_id is None:
         batch_id = free_batch(spark, log, out)
     points = log.groupBy("source_id").agg(F.max("last_seq").alias("resume_seq"), F.max("batch_id").alias("last_batch"))
     plan = small_table(recorded_once(
-        points.join(source_policies(observers(spark, data_dir)), "source_id", "full_outer"),
+        points.join(source.current_policies(spark, data_dir), "source_id", "full_outer"),
         f"{out}/resume_plans/batch_id={batch_id}"))
-    msgs = messages(spark, data_dir)
+    msgs = source.messages(spark, data_dir)
     pending = msgs.join(plan.select("source_id", "resume_seq"), "source_id", "left") \
         .where(F.col("resume_seq").isNull() | (F.col("seq") > F.col("resume_seq"))).select(*msgs.columns)
     decoded = _decoded_with_payload(spark, data_dir, spec, pending)
     try:
         bad = small_table(first_bad(decoded))
         flagged = apply_error_policy(decoded, plan.select("source_id", "policy"), bad)
+        rejected(flagged.where((F.col("policy") == F.lit(SKIP)) | (F.col("seq") <= F.col("first_bad_seq")))) \
+            .write.mode("overwrite").parquet(f"{out}/resume/batch_id={batch_id}/rejects")
         result = _write_typed_and_feed(project_blocks(flagged.where("delivered")),
                                        f"{out}/resume/batch_id={batch_id}/typed", f"{out}/feed", batch_id=batch_id,
                                        sources=pending.select("source_id").distinct())
