@@ -1,11 +1,13 @@
-"""One feed per chain for consumers that cannot undo a block."""
+"""Jobs on a chain's branches: one feed without forks, time to finality, and reorganisations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainfeed.functions import hex_lower
 from chainfeed.operators.blocks import project_blocks, render_feed
+from chainfeed.operators.branches import finality_times, taken_back
 from chainfeed.operators.finalchain import BLOCK_KEY, chosen_blocks
 from chainfeed.plans.common import decode_messages, load_spec, small_table, source_chains
 from chainfeed.sinks.feed import write_feed
@@ -13,6 +15,35 @@ from chainfeed.sources.landed import MESSAGE_KEY, filter_block_topic, read_messa
 from chainfeed.storage import cut_lineage, fresh_dir
 
 
+def chain_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted blocks of ``hub_messages`` with their chain, landing copies removed, without payloads.
+
+    Deliveries without a block hash, or without a parent's hash above number 0, are left out.
+    """
+    msgs = read_messages(spark, table_path(data_dir, "hub_messages"))
+    usable = (F.length("block_hash") > 0) & ((F.length("parent_hash") > 0) | (F.col("block_num") == 0))
+    decoded = decode_messages(msgs, load_spec(spark, data_dir), extra=("received_at",))
+    return project_blocks(decoded, extra=("received_at",)).where(usable).join(source_chains(spark, data_dir), "source_id")
+
+
+def finality_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each block took from its first delivery until a delivery proved it final.
+
+    Fork losers and blocks that no delivery calls final yet have no row.
+    """
+    times = finality_times(chain_deliveries(spark, data_dir))
+    delay = (F.unix_micros("final_at") - F.unix_micros("seen_at")) / 1e6
+    return times.select("chain", "block_num", hex_lower("block_hash").alias("hash_hex"), "seen_at", "final_at",
+                        delay.alias("delay_s"))
+
+
+def reorg_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks that a source took back by switching to another branch, with the last block it kept."""
+    return taken_back(chain_deliveries(spark, data_dir)).select(
+        "source_id", "seq", "block_num", hex_lower("block_hash").alias("hash_hex"), "ancestor_num",
+        F.when(F.col("ancestor_hash").isNotNull(), hex_lower("ancestor_hash")).alias("ancestor_hex"))
+
+
 def final_chain_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each final block of each chain once, without fork losers, from all observers' deliveries.
 
@@ -25,9 +56,7 @@ def final_chain_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = (out_dir or fresh_dir(spark, "feed-final")).rstrip("/")
     spec = load_spec(spark, data_dir)
     msgs = read_messages(spark, table_path(data_dir, "hub_messages"))
-    usable = (F.length("block_hash") > 0) & ((F.length("parent_hash") > 0) | (F.col("block_num") == 0))
-    delivered = project_blocks(decode_messages(msgs, spec, extra=("received_at",)), extra=("received_at",)) \
-        .where(usable).join(source_chains(spark, data_dir), "source_id")
+    delivered = chain_deliveries(spark, data_dir)
     fields = ["parent_num", "parent_hash", "final_num", "block_ts"]
     blocks = cut_lineage(delivered.groupBy(*BLOCK_KEY).agg(
         F.min(F.struct("received_at", *MESSAGE_KEY, *fields)).alias("first"),
