@@ -42,7 +42,8 @@ class WordSplitter:
 
     def usual(self, text: str) -> bool:
         """Whether the library knows all characters of ``text`` as ``regex`` does."""
-        return text.isascii() or not self.odd.search(text)
+        # Searching the distinct characters takes a small part of the time that the text would.
+        return text.isascii() or not self.odd.search("".join(set(text)))
 
     def split(self, text: str) -> list[str]:
         if self.usual(text):
