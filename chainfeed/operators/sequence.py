@@ -94,22 +94,35 @@ def previous_in_source(df: DataFrame, cols, width: int = SEQ_BUCKET) -> DataFram
     )
 
 
-def running_max_before(df: DataFrame, col: str, out: str, width: int = SEQ_BUCKET) -> DataFrame:
-    """Add ``out``: the largest ``col`` over the source's earlier rows (NULL for the first)."""
+def running_maxes_before(df: DataFrame, group: str, order: str, maxes: dict[str, str],
+                         width: int = SEQ_BUCKET) -> DataFrame:
+    """Add each column named in ``maxes``: the largest value of its source column over the
+    group's earlier rows in ascending ``order`` (NULL where there is none).
+
+    ``order`` is a number; rows equal in it come in any order.  Buckets of ``width``
+    consecutive ``order`` values are scanned apart, as described above.
+    """
     base = df.columns
-    b = with_bucket(df, width)
-    w = Window.partitionBy("source_id", _B).orderBy("seq")
+    b = df if _B in base else df.withColumn(_B, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    w = Window.partitionBy(group, _B).orderBy(order)
+    before, upto = w.rowsBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, 0)
     within = b.select(
         "*",
-        F.max(col).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_max"),
-        F.max(col).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.lead("seq").over(w).isNull().alias("_is_last"),
+        *[F.max(col).over(before).alias(f"_in_{out}") for out, col in maxes.items()],
+        *[F.max(col).over(upto).alias(f"_upto_{out}") for out, col in maxes.items()],
+        F.lead(F.lit(True)).over(w).isNull().alias("_is_last"),
     )
-    last = within.where("_is_last").select("source_id", _B, F.col("_upto").alias("_bucket_max"))
-    wb = Window.partitionBy("source_id").orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select("source_id", _B, F.max("_bucket_max").over(wb).alias("_carry_max"))
-    joined = within.join(carry, ["source_id", _B], "left")
-    return joined.select(*base, F.greatest(F.col("_in_max"), F.col("_carry_max")).alias(out))
+    last = within.where("_is_last")
+    wb = Window.partitionBy(group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(group, _B, *[F.max(f"_upto_{out}").over(wb).alias(f"_carry_{out}") for out in maxes])
+    joined = within.join(carry, [group, _B], "left")
+    return joined.select(*base, *[F.greatest(f"_in_{out}", f"_carry_{out}").alias(out) for out in maxes])
+
+
+def running_max_before(df: DataFrame, col: str, out: str, width: int = SEQ_BUCKET) -> DataFrame:
+    """Add ``out``: the largest ``col`` over the source's earlier rows (NULL for the first)."""
+    found = running_maxes_before(with_bucket(df, width), "source_id", "seq", {out: col}, width)
+    return found.select(*df.columns, out)
 
 
 def rank_in_group(df: DataFrame, group: str, order: str, out: str = "rank", width: int = SEQ_BUCKET) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainfeed.functions import DEC20, block_day, hex_lower
+from chainfeed.operators.backfill import plan_backfill
 from chainfeed.operators.chainwalk import walk_parents
 from chainfeed.operators.sequence import rank_in_group
 from chainfeed.plans.common import small_table, source_chains, typed
@@ -106,6 +107,15 @@ def observer_block_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_cached(chain_blocks(spark, data_dir).select("source_id", "chain", "block_num"), misses)
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each chain's block numbers, and which observer to ask again for each.
+
+    A number is missing when no observer of the chain delivered it.  As few observers
+    as possible are asked; a hole that none of them can fill has no ``source_id``.
+    """
+    return build_from_cached(chain_blocks(spark, data_dir).select("chain", "source_id", "block_num"), plan_backfill)
+
+
 def header_type_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted blocks per chain, UTC day and header type."""
     b = chain_blocks(spark, data_dir).withColumn("day", block_day("block_ts"))
