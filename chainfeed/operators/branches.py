@@ -29,6 +29,11 @@ def _parent() -> Column:
     return F.when(F.col("block_num") > 0, _block(F.col("block_num") - 1, "parent_hash"))
 
 
+def has_place() -> Column:
+    """True for deliveries that name their block and, above number 0, its parent; others are on no branch."""
+    return (F.length("block_hash") > 0) & ((F.length("parent_hash") > 0) | (F.col("block_num") == 0))
+
+
 def doubled_steps(parents: DataFrame) -> list[DataFrame]:
     """From ``parents`` (block, up): where 1, 2, 4, ... steps down from each block lead."""
     steps = [cut_lineage(parents.select("block", "up").distinct())]

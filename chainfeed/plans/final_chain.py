@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainfeed.functions import hex_lower
 from chainfeed.operators.blocks import project_blocks, render_feed
-from chainfeed.operators.branches import finality_times, taken_back
+from chainfeed.operators.branches import finality_times, has_place, taken_back
 from chainfeed.operators.finalchain import BLOCK_KEY, chosen_blocks
 from chainfeed.plans.common import decode_messages, load_spec, small_table, source_chains
 from chainfeed.sinks.feed import write_feed
@@ -21,9 +21,8 @@ def chain_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     Deliveries without a block hash, or without a parent's hash above number 0, are left out.
     """
     msgs = read_messages(spark, table_path(data_dir, "hub_messages"))
-    usable = (F.length("block_hash") > 0) & ((F.length("parent_hash") > 0) | (F.col("block_num") == 0))
     decoded = decode_messages(msgs, load_spec(spark, data_dir), extra=("received_at",))
-    return project_blocks(decoded, extra=("received_at",)).where(usable).join(source_chains(spark, data_dir), "source_id")
+    return project_blocks(decoded, extra=("received_at",)).where(has_place()).join(source_chains(spark, data_dir), "source_id")
 
 
 def finality_delay(spark: SparkSession, data_dir: str) -> DataFrame:
