@@ -234,7 +234,7 @@ def interrupted_resume(spark: SparkSession, out: str) -> int | None:
     """Batch number of the last resumed run, if that stopped before its commits were written."""
     begun = [n for n in batch_ids(spark, f"{out}/resume_plans")
              if path_exists(spark, f"{out}/resume_plans/batch_id={n}/_SUCCESS")]
-    if begun and not path_exists(spark, f"{out}/commits/resume-{max(begun)}/_SUCCESS"):
+    if begun and not path_exists(spark, f"{out}/commits/run=resume-{max(begun)}/_SUCCESS"):
         return max(begun)
     return None
 
@@ -286,7 +286,7 @@ def block_feed_resume(spark: SparkSession, data_dir: str, feed_dir: str | None =
         F.when(halted, F.col("first_bad_seq") - 1).otherwise(F.col("max_seq")).alias("last_seq"),
         F.current_timestamp().alias("committed_at"),
     ).where(F.col("last_seq") >= F.col("first_seq"))
-    new_commits.write.mode("overwrite").parquet(f"{out}/commits/resume-{batch_id}")
+    new_commits.write.mode("overwrite").parquet(f"{out}/commits/run=resume-{batch_id}")
     return result
 
 
