@@ -6,7 +6,9 @@ import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 # Characters of text that an operator holds as Python objects at a time.
@@ -30,6 +32,18 @@ def text_slices(texts: pa.Array, max_chars: int = SLICE_CHARS) -> Iterator[list[
         yield part
 
 
+def array_slices(texts: pa.Array, max_chars: int) -> Iterator[pa.Array]:
+    """The same slices as ``text_slices`` makes, left in Arrow."""
+    texts = texts.fill_null("")
+    ends = np.cumsum(pc.utf8_length(texts).to_numpy(), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + max_chars, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def once_per_worker(key: tuple, make: Callable):
     """What ``make`` returns, made once in each Python worker and kept for its later tasks.
 

@@ -26,22 +26,23 @@ def pack_block(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wide = values > PAYLOAD
     # The widest selector that fits from each position on: `highest` holds the
     # maximum of the next `count` values, grown from one count to the next.
-    best = np.where(wide, ESCAPE, 0).astype(np.int8)
-    step = np.ones(size, np.int64)
-    highest = values
-    for selector, count in enumerate(COUNTS[1:].tolist(), 1):
+    # What fits a count also fits the smaller ones, so the selector is how many more fit.
+    best = np.zeros(size, np.int8)
+    small = values if size and values.max() >> np.uint64(32) else values.astype(np.uint32)
+    highest = small
+    for held, count in zip(COUNTS.tolist(), COUNTS[1:].tolist()):
         if count > size:
             break
-        held = COUNTS[selector - 1]
         grown = highest[:size - count + 1].copy()
         for extra in range(held, count):
-            np.maximum(grown, values[extra:extra + len(grown)], out=grown)
-        fits = np.flatnonzero(grown >> np.uint64(60 // count) == 0)
-        if not len(fits):
+            np.maximum(grown, small[extra:extra + len(grown)], out=grown)
+        fits = grown < 1 << 60 // count
+        if not fits.any():
             break
-        best[fits], step[fits] = selector, count
+        best[:len(fits)] += fits
         highest = grown
-    starts, at, steps = [], 0, step.tolist()
+    best[wide] = ESCAPE
+    starts, at, steps = [], 0, np.where(wide, 1, COUNTS[np.where(wide, 0, best)]).tolist()
     while at < size:
         starts.append(at)
         at += steps[at]

@@ -10,30 +10,34 @@ block of words starts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainfeed.llm import simple8b
-from chainfeed.llm.arrow import once_per_worker, text_slices
-from chainfeed.llm.bpe import TextEncoder, byte_letters, read_definition
+from chainfeed.llm.arrow import array_slices, once_per_worker
+from chainfeed.llm.bpe import TextEncoder, byte_letters, forget_latest, read_definition
 from chainfeed.llm.characters import Differences, library_differences
 from chainfeed.llm.ordering import running_totals
 
 # Pieces that the library gets as one line, and lines at a time.
 LINE_PIECES = 200
 LINES = 100
-# Characters of text in a run of documents: few enough that their pieces stay in a core's cache.
-RUN_CHARS = 250_000
+# Characters of text in a run of documents: enough that most of its pieces repeat others.
+RUN_CHARS = 4_000_000
 # Pieces whose ids a worker keeps: more than usual, since the library takes longer over them.
 LIBRARY_WORDS = 800_000
+# A blank before white space or the end of a text (as Arrow writes patterns): no place to cut at.
+BLANK_RUN = r" (?:[\s\v\x1c-\x1f\x{85}\p{Z}]|\z)"
 
 RUNS = ("part int, run int, doc_ids array<bigint>, n_tokens array<bigint>, "
         "packed binary, offsets array<int>")
@@ -61,11 +65,43 @@ class LibraryEncoder(TextEncoder):
         blank = byte_letters()[ord(" ")]
         self.starts = np.array([(self.tokenizer.id_to_token(i) or "").startswith(blank)
                                 for i in range(self.tokenizer.get_vocab_size())])
+        self.uncut = "|".join([BLANK_RUN, *map(re.escape, special)])
         super().__init__(self.encode_pieces, special, differences, LIBRARY_WORDS)
 
     def learn(self, pieces: Iterable[str]) -> None:
         self.add(list(pieces))
 
+    def encode_array(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids (unsigned 32-bit) of each text of an Arrow array without nulls."""
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        whole = iter(self.encode(texts.filter(uncut).to_pylist()))
+        cut = iter(self.encode_at_blanks(texts.filter(pc.invert(uncut))))
+        return [next(whole if x else cut) for x in uncut.to_pylist()]
+
+    def encode_at_blanks(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of texts that can be cut at every blank, with one look-up for each distinct piece."""
+        split = pc.split_pattern(texts, " ")
+        starts, words = split.offsets.to_numpy(), split.flatten()
+        # The first piece of a text is the only one without a blank before it.
+        first = np.zeros(len(words), bool)
+        first[starts[:-1]] = True
+        coded = pc.if_else(pa.array(first), pa.scalar(None, words.type), words).dictionary_encode()
+        pieces = [" " + word for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        at = coded.indices.fill_null(0).to_numpy().copy()
+        at[first] = np.arange(len(pieces), len(pieces) + len(texts))
+        pieces += words.filter(pa.array(first)).to_pylist()
+        self.seen[""] = b""
+        self.learn({piece for piece in pieces if piece not in self.seen})
+        known = [self.seen[piece] for piece in pieces]
+        sizes = np.cumsum([0, *map(len, known)], dtype=np.int64)
+        known = pa.Array.from_buffers(pa.large_binary(), len(known), [
+            None, pa.py_buffer(sizes), pa.py_buffer(b"".join(known))])
+        _, ends, data = known.take(pa.array(at)).buffers()
+        ends = np.frombuffer(ends, np.int64)[starts] // 4 if len(texts) else starts
+        ids = np.frombuffer(data or b"", np.uint32)
+        forget_latest(self.seen, self.cached)
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
     def encode_lines(self, lines: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
 
@@ -103,8 +139,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str,
         part, number = TaskContext.get().partitionId(), 0
         for rows in batches:
             at = 0
-            for texts in text_slices(rows["text"], RUN_CHARS):
-                ids = [np.concatenate([x, end]) for x in encoder.encode(texts)]
+            for texts in array_slices(rows["text"], RUN_CHARS):
+                ids = [np.concatenate([x, end]) for x in encoder.encode_array(texts)]
                 packed, offsets = simple8b.pack(np.concatenate(ids))
                 yield pa.RecordBatch.from_pylist([{
                     "part": part, "run": number,

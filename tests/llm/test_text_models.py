@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,6 +73,35 @@ def test_short_and_long_words_merge_alike():
         assert part.tolist() == table._merge_long(words[i]).tolist()
 
 
+def test_arrays_of_texts_encode_as_the_library_does():
+    path = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    encoder = token_files.LibraryEncoder(bpe.read_definition(path), characters.library_differences())
+    spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    texts = ["", " ", "a", " a", "a ", "a  b", "\na b", "a<|endoftext|> b", "it's, so. it's", "\n\nc d\n\n e\n", *(t or "" for t in TEXTS),
+             *(f"one {c}two{c} three" for c in spaces), *(f"one {c}" for c in spaces)]
+    want = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in encoder.encode_array(pa.array(texts))] == want
+    assert [x.tolist() for x in encoder.encode_array(pa.array(texts)[3:])] == want[3:]
+    assert encoder.encode_array(pa.array([""]))[0].tolist() == []
+
+
+def test_repeated_words_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    definition = bpe.read_definition(vocabulary("byte_bpe_50k.json"))
+    encoder = token_files.LibraryEncoder(definition, characters.library_differences())
+    encoder.seen = Counted()
+    ids = encoder.encode_array(pa.array(["so it goes" + " and so it goes" * 500] * 3))
+    assert len({x.tobytes() for x in ids}) == 1 and len(ids[0]) == 2003
+    assert encoder.seen.lookups < 10
+
+
 def test_token_files_hold_all_ids_in_document_order(spark, docs, library_ids, scratch_dir):
     path = scratch_dir + "/tokens"
     token_files.write_token_files(docs, path, vocabulary("byte_bpe_50k.json"), end_id=2)
