@@ -80,11 +80,12 @@ def validate_blocks(decoded: DataFrame) -> DataFrame:
     return decoded.select("source_id", "seq", "error")
 
 
-def project_blocks(decoded: DataFrame, extra=()) -> DataFrame:
+def project_blocks(decoded: DataFrame, extra=(), with_rejected: bool = False) -> DataFrame:
     """Typed blocks: the accepted rows with derived number, parent link and time.
 
     ``parent_num`` is ``block_num - 1`` floored at zero; ``final_num`` is copied
     unchecked; hashes are the bytes as given; the payload is the original bytes.
+    ``with_rejected`` keeps the other rows too; take ``error`` along to tell them apart.
     """
     n = F.col("nonce").cast(DEC20)
     cols = [
@@ -102,7 +103,7 @@ def project_blocks(decoded: DataFrame, extra=()) -> DataFrame:
         # Keeps the feed clustering of cluster_for_feed visible to the sink.
         cols.append(FEED_BUCKET_COL)
     cols += list(extra)
-    return decoded.where(F.col("error").isNull()).select(*cols)
+    return (decoded if with_rejected else decoded.where(F.col("error").isNull())).select(*cols)
 
 
 def render_feed(blocks: DataFrame, keep=("source_id", "seq")) -> DataFrame:

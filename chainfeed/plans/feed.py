@@ -419,13 +419,18 @@ def feed_gap_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return feed_gaps(block_feed_skip(spark, data_dir, out), f"{out}/feed")
 
 
+LINE_CHECKS = ["line_break", "field_count", "numbers", "hashes", "payload"]
+
+
 def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None,
-                       keep=("source_id", "seq")) -> DataFrame:
+                       keep=("source_id", "seq"), with_sound: bool = False) -> DataFrame:
     """Checks of each feed line against its typed block: one row per failing check.
 
     ``lines`` (source_id, seq, line) is joined to the blocks by key; when it is
     None, ``typed_blocks`` already carries a ``line`` column, and no join (or
-    shuffle) is needed.
+    shuffle) is needed.  Rows with an ``error`` have no block to compare with and
+    fail as ``payload``.  ``with_sound`` adds one row with a NULL check for each
+    line that passes.
     """
     t = typed_blocks if lines is None else typed_blocks.join(lines, ["source_id", "seq"], "inner")
     parts = F.split(F.col("line"), " ", -1)
@@ -448,22 +453,24 @@ def roundtrip_failures(typed_blocks: DataFrame, lines: DataFrame | None = None,
         F.when(differs(F.expr("try_to_binary(element_at(split(line, ' ', -1), 9), 'base64')"), F.col("payload")),
                F.lit("payload")),
     ))
-    return t.select(*keep, F.explode(checks).alias("check"))
+    if "error" in t.columns:
+        checks = F.when(F.col("error").isNotNull(), F.array(F.lit("payload"))).otherwise(checks)
+    return t.select(*keep, (F.explode_outer if with_sound else F.explode)(checks).alias("check"))
 
 
-def written_line_failures(feed_path: str, spec, spark: SparkSession) -> DataFrame:
+def written_line_failures(feed_path: str, spec, spark: SparkSession, with_sound: bool = False) -> DataFrame:
     """Checks of the lines in a feed's files, each against the block its own payload decodes to.
 
-    Lines are split from the files at line feeds.  Returns source_id, line and check.
+    Lines are split from the files at line feeds, and read and decoded once.
+    Returns source_id, line and check; see ``roundtrip_failures`` for ``with_sound``.
     """
     lines = read_feed_lines(spark, feed_path)
     encoded = F.expr("try_to_binary(element_at(split(line, ' ', -1), 9), 'base64')")
     # Rows of a feed file carry no seq; the decoder only passes the column on.
     decoded = decode_blocks(lines.select("source_id", F.lit(0).cast("bigint").alias("seq"), "line",
                                          encoded.alias("payload")), spec)
-    broken = decoded.where(F.col("error").isNotNull()).select("source_id", "line", F.lit("payload").alias("check"))
-    blocks = project_blocks(decoded, extra=("line",))
-    return broken.unionByName(roundtrip_failures(blocks, keep=("source_id", "line")))
+    blocks = project_blocks(decoded, extra=("line", "error"), with_rejected=True)
+    return roundtrip_failures(blocks, keep=("source_id", "line"), with_sound=with_sound)
 
 
 def feed_roundtrip_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -485,15 +492,17 @@ def compare_feed(meant: DataFrame, feed_path: str, spec) -> DataFrame:
     ``meant`` has source_id, seq and line.  Lines are compared by digest and
     count, so only digests are shuffled.
     """
-    spark = meant.sparkSession
     digest = F.sha2("line", 256).alias("digest")
     wanted = meant.groupBy("source_id", digest).agg(F.min("seq").alias("seq"), F.count("*").alias("wanted"))
-    found = read_feed_lines(spark, feed_path).groupBy("source_id", digest).agg(F.count("*").alias("found"))
-    missing = wanted.join(found, ["source_id", "digest"], "left") \
-        .where(F.coalesce("found", F.lit(0)) < F.col("wanted")).select("source_id", "seq", F.lit("payload").alias("check"))
-    failed = written_line_failures(feed_path, spec, spark).select("source_id", digest, "check")
-    named = failed.join(wanted, ["source_id", "digest"], "left").select("source_id", "seq", "check")
-    return missing.unionByName(named).distinct()
+    # Equal lines fail the same checks, so each of these counts is zero or the number of such lines.
+    found = written_line_failures(feed_path, spec, meant.sparkSession, with_sound=True).groupBy("source_id", digest).agg(
+        F.count_if(F.col("check").isNull()).alias("sound"),
+        *[F.count_if(F.col("check") == F.lit(c)).alias(c) for c in LINE_CHECKS])
+    missing = F.greatest(F.lit(0), "sound", *LINE_CHECKS) < F.col("wanted")
+    failed = F.array_compact(F.array(F.when(missing, F.lit("payload")),
+                                     *[F.when(F.col(c) > 0, F.lit(c)) for c in LINE_CHECKS]))
+    return wanted.join(found, ["source_id", "digest"], "full_outer") \
+        .select("source_id", "seq", F.explode(failed).alias("check")).distinct()
 
 
 def merged_feed_order(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -217,6 +217,36 @@ def test_a_changed_byte_in_a_feed_file_is_reported(spark, small, scratch_dir):
     assert {r["check"] for r in found} == {"hashes", "payload"}
 
 
+def test_lost_repeated_and_unreadable_lines_are_told_apart(spark, small, scratch_dir):
+    spec = load_spec(spark, small)
+    lines = [tuple(r) for r in feed.block_feed_skip(spark, small).orderBy("source_id", "seq").limit(6).collect()]
+    # A source without a name, and a line that was meant twice.
+    lines += [(None, 7, lines[0][2]), (*lines[0][:1], 9_000, lines[0][2])]
+    meant = spark.createDataFrame(lines, "source_id string, seq bigint, line string")
+    source = lines[0][0]
+    assert {line[0] for line in lines[:6]} == {source}
+
+    # Made up for the test: payloads that hold no block, a wrong number beside a wrong hash, and spare lines.
+    head = lines[3][2].rsplit(" ", 1)[0]
+    changed = lines[4][2].split(" ")
+    changed[2], changed[3] = "999999999", "00"
+    written = [lines[0][2], lines[1][2], lines[1][2], f"{head} AAAA", f"{head} ?", " ".join(changed), lines[5][2]]
+    folder = f"{scratch_dir}/feed/source_id={source}/segment=1-0-0"
+    os.makedirs(folder)
+    with open(f"{folder}/part-00000.txt", "w") as file:
+        file.write("\n".join(written) + "\n")
+
+    found = feed.compare_feed(meant, f"{scratch_dir}/feed", spec)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == {
+        (source, lines[0][1], "payload"), (source, lines[2][1], "payload"), (source, lines[3][1], "payload"),
+        (source, lines[4][1], "payload"), (None, 7, "payload"),
+        (source, None, "payload"), (source, None, "numbers"), (source, None, "hashes")}
+    # Every line is read from the files once and decoded once.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("Relation [value") == 1
+
+
 def test_registering_a_type_delivers_exactly_what_the_feed_lacked(spark, data_root, scratch_dir):
     small = os.path.join(data_root, "sf0.01")
     spec = load_spec(spark, small)
