@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from chainfeed.operators.blocks import decode_blocks
 from chainfeed.plans import feed, streams
 from chainfeed.plans.common import load_spec
 from chainfeed.sinks.feed import (
@@ -139,6 +140,16 @@ def test_recovery_of_a_streamed_feed_loses_no_line(spark, small, scratch_dir):
     assert _written(spark, scratch_dir) == sorted(before + recovered)
 
 
+def test_recovery_after_a_new_feed_decodes_the_messages_once(spark, small, monkeypatch):
+    decoded, cached = [], spark.sparkContext._jsc.getPersistentRDDs().size()
+    monkeypatch.setattr(feed, "decode_blocks", lambda *args: decoded.append(args) or decode_blocks(*args))
+    recovered = feed.halted_recovery_feed(spark, small).select("source_id", "seq", "line")
+    assert len(decoded) == 1 and spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+    delivered = feed.block_feed_batch(spark, small)
+    everything = feed.block_feed_skip(spark, small)
+    assert recovered.count() and sorted(recovered.unionByName(delivered).collect()) == sorted(everything.collect())
+
+
 def test_a_second_resume_delivers_nothing_again(spark, small, scratch_dir):
     first = feed.block_feed_resume(spark, small, scratch_dir).count()
     assert first > 0 and len(_written(spark, scratch_dir)) == first
