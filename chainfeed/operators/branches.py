observer_lag_stream: follow branches by block number ids, not by hashes

Symptom: finding which blocks are final shuffled many times the size of the messages read.
Evidence: over 0.01 GB the job wrote 423 MB of shuffle; in a local run on a tenth of that, 27 of 44 MB came from the search for final blocks, whose every round moved each block's chain, number and hash several times.
Fix: deliveries that say the same are merged first, and each distinct block gets an id that stands for it in all rounds; chain, number and hash come back at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1115 -> 963 s, shuffle 4.44 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 149 MB; at 6 GB of input CPU 3377 -> 2651 s, shuffle 26.79 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.61 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1112 -> 868 s, shuffle 4.44 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 149 MB.

@@ -69,19 +69,23 @@ def finality_times(deliveries: DataFrame) -> DataFrame:
     its ``final_num``.  A block with several parents has all of them on its branch.
     ``final_at`` is the earliest such proof, but not before ``seen_at``.
     """
-    rows = cut_lineage(deliveries.select(_block().alias("block"), _parent().alias("up"), "final_num", "received_at"))
-    blocks = rows.groupBy("block").agg(F.min("received_at").alias("seen_at"))
+    far = F.col("block_num") - F.least("block_num", "final_num")
+    rows = cut_lineage(deliveries.groupBy(_block().alias("block"), _parent().alias("up"), far.alias("far"))
+                       .agg(F.min("received_at").alias("at")))
+    # Each round moves all blocks, so they go by a number instead of chain, number and hash.
+    blocks = cut_lineage(rows.groupBy("block").agg(F.min("at").alias("seen_at"))
+                         .withColumn("id", F.monotonically_increasing_id()))
+    rows = cut_lineage(rows.join(blocks.select("block", "id"), "block").select(F.col("id").alias("block"), "up", "far", "at"))
     parents = rows.where(F.col("up").isNotNull()).select("block", "up").distinct() \
-        .join(blocks.select(F.col("block").alias("up")), "up", "left_semi")
+        .join(blocks.select(F.col("block").alias("up"), "id"), "up").select("block", F.col("id").alias("up"))
     steps = doubled_steps(parents)
     # First down to the highest block that a delivery proves final, then on to all below it.
-    proofs = rows.groupBy("block", (F.col("block.num") - F.least("block.num", "final_num")).alias("far")) \
-        .agg(F.min("received_at").alias("at"))
+    proofs = rows.groupBy("block", "far").agg(F.min("at").alias("at"))
     final = _lowered(proofs, steps, "block", F.col("far")).groupBy("block").agg(F.min("at").alias("at"))
     for step in steps:
         passed = final.join(step, "block").select(F.col("up").alias("block"), "at")
         final = cut_lineage(final.unionByName(passed).groupBy("block").agg(F.min("at").alias("at")))
-    return blocks.join(final, "block").select(
+    return blocks.join(final.withColumnRenamed("block", "id"), "id").select(
         "block.chain", F.col("block.num").alias("block_num"), F.col("block.hash").alias("block_hash"), "seen_at",
         F.greatest("seen_at", "at").alias("final_at"))
 

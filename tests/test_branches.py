@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from chainfeed.operators.branches import finality_times, taken_back
+from chainfeed.operators import branches
+from chainfeed.operators.branches import doubled_steps, finality_times, taken_back
 
 START = datetime.datetime(2026, 5, 4)
 SCHEMA = "chain string, source_id string, seq bigint, received_at timestamp, block_num int, block_hash binary, " \
@@ -77,6 +78,12 @@ def _plain_taken_back(rows):
     return events
 
 
+def _frame(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "* except (block_num, final_num)", "cast(block_num as decimal(20,0)) block_num",
+        "cast(final_num as decimal(20,0)) final_num")
+
+
 def _values(frame):
     return [tuple(bytes(v) if isinstance(v, bytearray) else int(v) if type(v).__name__ == "Decimal" else v for v in r)
             for r in frame.collect()]
@@ -85,15 +92,27 @@ def _values(frame):
 @pytest.mark.parametrize("seed", range(3))
 def test_branches_equal_the_plain_rules(spark, seed):
     rows = _history(seed)
-    frame = spark.createDataFrame(rows, SCHEMA).selectExpr(
-        "* except (block_num, final_num)", "cast(block_num as decimal(20,0)) block_num",
-        "cast(final_num as decimal(20,0)) final_num")
+    frame = _frame(spark, rows)
     found = _values(finality_times(frame))
     assert len(found) == len(set(found)) and set(found) == _plain_finality(rows)
     found = _values(taken_back(frame))
     assert len(found) == len(set(found)) and set(found) == _plain_taken_back(rows)
 
 
+def test_finality_rounds_carry_narrow_keys_and_keep_odd_rows(spark, monkeypatch):
+    at = [START + datetime.timedelta(seconds=s) for s in range(3)]
+    # Made up for the test: a block sent twice, one of its deliveries without a final number, and a missing time.
+    frame = _frame(spark, [("x", "s", 0, at[0], 0, b"a", b"", 0), ("x", "s", 1, at[1], 1, b"b", b"a", 0),
+                           ("x", "s", 2, at[2], 2, b"c", b"b", None), ("x", "s", 3, at[1], 2, b"c", b"b", 1),
+                           ("x", "s", 4, None, 3, b"d", b"c", 0)])
+    keys = []
+    monkeypatch.setattr(branches, "doubled_steps", lambda parents: keys.append(dict(parents.dtypes)) or doubled_steps(parents))
+    assert sorted(_values(finality_times(frame))) == [
+        ("x", 0, b"a", at[0], at[0]), ("x", 1, b"b", at[1], at[1]), ("x", 2, b"c", at[1], at[2])]
+    # Hashes would make up most of what each round shuffles.
+    assert keys == [{"block": "bigint", "up": "bigint"}]
+
+
 def test_no_deliveries(spark):
     frame = spark.createDataFrame([], SCHEMA)
     assert finality_times(frame).count() == 0 and taken_back(frame).count() == 0
